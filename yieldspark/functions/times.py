@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,3 +38,9 @@ def day_start(ymd: int) -> str:
     """``YYYYMMDD`` as the text of that day's midnight."""
     s = f"{ymd:08d}"
     return f"{s[:4]}-{s[4:6]}-{s[6:]} 00:00:00"
+
+
+def next_day_start(ymd: int) -> str:
+    """Midnight after the day ``YYYYMMDD``: the exclusive end of an inclusive day range."""
+    d = datetime.date(ymd // 10000, ymd // 100 % 100, ymd % 100) + datetime.timedelta(days=1)
+    return f"{d.isoformat()} 00:00:00"
