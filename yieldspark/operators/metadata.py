@@ -63,7 +63,9 @@ def metadata_by_test_name(
     names = measurements.select("test_name").where(F.col("test_name").isNotNull()).distinct()
     tiers = names.select(F.col("test_name").alias("t_name"), name_tier(F.col("test_name"), key, aliases).alias("t"))
     tiers = broadcast_if_small(tiers.where(F.col("t").isNotNull()))
-    rows = measurements.where(*[F.col(c).isNotNull() for c in g]) if g else measurements
+    rows = measurements
+    for c in g:
+        rows = rows.where(F.col(c).isNotNull())
     j = rows.join(tiers, rows["test_name"] == tiers["t_name"], "inner")
     best = j.groupBy(*g).agg(
         F.max(

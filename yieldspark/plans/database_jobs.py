@@ -470,3 +470,10 @@ def export_serial(spark: SparkSession, tables_dir: str, query: str = "5000000000
     judged = site.judge(md.match_serial(site.measurements, query))
     out = ex.preferred_order(judged, ex.SERIAL_PREFERRED)
     return ex.write_csv(out, ex.export_path(spark, "serial"))
+
+
+def isolation_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Limits per test from the min and max of isolation-forest inliers."""
+    from yieldspark.operators.isolation import isolation_limits as fit
+
+    return fit(Site(spark, tables_dir).measurements)

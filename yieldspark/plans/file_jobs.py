@@ -239,3 +239,65 @@ def load_measurements(
     if tests:
         rows = rows.where(F.col("test_name").isin(tests))
     return rows
+
+
+# ---------------------------------------------------------------- device metadata
+
+def metadata_rules() -> list:
+    """Metadata fields of this site: where each value may be found, in priority order."""
+    from yieldspark.operators.device import MetadataRule
+
+    return [
+        MetadataRule("firmware_version", key="FW_Version_Check", aliases=["fw_version", "FW_Check"], version_column="fw_version"),
+        MetadataRule("bootloader_version", version_column="bootloader_version"),
+        MetadataRule("boardloader_version", version_column="boardloader_version"),
+        MetadataRule("hardware_id", key="hw_id", version_column="hw_version"),
+        MetadataRule("touch_version", version_column="touch_version"),
+        MetadataRule("station_id", key="Station_ID"),
+        MetadataRule("fixture_id", key="Fixture_ID"),
+        MetadataRule("operator", key="Operator", aliases=["Operator_Name"]),
+        MetadataRule("chip_id", key="chip_id", log_file="chip_id.log", regex=r"OK\s+(\w+)"),
+        MetadataRule("fw_check_version", log_file="fw_check.log", regex=r"OK\s+([0-9.]+)"),
+    ]
+
+
+def _sidecars(files: DataFrame, rules: list) -> DataFrame:
+    found = [(r.field, r.log_file, r.regex) for r in rules if r.log_file and r.regex]
+    return fl.metadata_from_sidecars(files, found)
+
+
+def extract_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metadata per unit folder (file load) and per serial (database), first available source wins."""
+    from yieldspark.operators.device import extract_metadata as extract
+
+    site = Site(spark, tables_dir)
+    files = site.table("station_files")
+    rules = metadata_rules()
+    file_rows, _ = load_files(files)
+    # Each rule reads the loaded rows several times: write them once to the shared checkpoint
+    # folder instead of recomputing the loads.
+    file_rows = file_rows.checkpoint()
+    db_rows = site.measurements.checkpoint()
+    by_folder = extract(file_rows, ["folder"], rules, _sidecars(files, rules))
+    by_serial = extract(db_rows, ["sn"], rules)
+    return by_folder.select(F.lit("folder").alias("group_kind"), F.col("folder").alias("group_key"), "field", "value", "origin").unionByName(
+        by_serial.select(F.lit("sn").alias("group_kind"), F.col("sn").alias("group_key"), "field", "value", "origin")
+    )
+
+
+def serial_metadata(spark: SparkSession, tables_dir: str, query: str = "500000000000001") -> DataFrame:
+    """Device history of a serial search over file and database rows, in blocks with metadata."""
+    from yieldspark.operators.device import serial_metadata as history
+
+    site = Site(spark, tables_dir)
+    files = site.table("station_files")
+    rules = metadata_rules()
+    file_rows, _ = load_files(files)
+    rows = file_rows.select(*MEASUREMENT_COLUMNS, "folder", "versions").unionByName(
+        site.measurements.select(*MEASUREMENT_COLUMNS), allowMissingColumns=True
+    )
+    # The history reads the matching rows once per rule: keep them in the checkpoint folder.
+    from yieldspark.operators.metadata import match_serial
+
+    rows = match_serial(rows, query).checkpoint()
+    return history(rows, query, rules, _sidecars(files, rules))
