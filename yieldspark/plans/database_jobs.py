@@ -477,3 +477,27 @@ def isolation_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
     from yieldspark.operators.isolation import isolation_limits as fit
 
     return fit(Site(spark, tables_dir).measurements)
+
+
+# Reference SQL (DuckDB dialect) for the newest 1000 board runs with a device.
+LATEST_RUNS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY start_test DESC NULLS LAST, run_key DESC) AS INTEGER) AS rank,
+       run_key, start_test
+FROM test_runs
+WHERE device_id IN (SELECT device_id FROM devices)
+ORDER BY start_test DESC NULLS LAST, run_key DESC
+LIMIT 1000
+"""
+
+# Reference SQL (DuckDB dialect) for the catalog names that can be analysed.
+ANALYSABLE_TESTS_SQL = """
+WITH names AS (
+  SELECT DISTINCT name FROM (
+    SELECT unnest(list_transform(tests, lambda x: x.csv_key)) AS name FROM spec_catalog
+    UNION ALL
+    SELECT unnest(list_transform(tests, lambda x: x.test_name)) AS name FROM spec_catalog
+  ) WHERE name IS NOT NULL AND trim(name) <> ''
+    AND name NOT IN ('FW_Version_Check', 'Chip_ID_Read', 'fw_version', 'chip_id', 'Station_ID', 'Fixture_ID', 'Operator')
+)
+SELECT CAST(row_number() OVER (ORDER BY name COLLATE "binary") AS INTEGER) AS rank, name FROM names
+"""

@@ -359,3 +359,27 @@ def database_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect) for the stacked station tables: every row, tagged by table.
+STATION_ROWS_SQL = """
+SELECT 'final_results' AS source_table, serial_number, operation, tester_id, test_name, measurement_name,
+       value, units, lower_limit, upper_limit, start_datetime, vendor_code
+FROM final_results
+UNION ALL
+SELECT 'rf_results' AS source_table, serial_number, operation, tester_id, test_name, measurement_name,
+       value, units, lower_limit, upper_limit, start_datetime, vendor_code
+FROM rf_results
+"""
+
+# Reference SQL (DuckDB dialect) for board runs joined to devices and the three child tables.
+BOARD_RUN_ROWS_SQL = """
+SELECT r.run_key, i.ict_id, f.func_id, p.prov_id, d.device_sn_man AS sn, d.device_sn, t.description AS station,
+       r.start_test AS run_time, r.db_server_time AS server_time
+FROM test_runs r
+JOIN devices d ON d.device_id = r.device_id
+LEFT JOIN testers t ON t.tester_id = r.tester_id
+LEFT JOIN ict_results i ON i.run_key = r.run_key
+LEFT JOIN functional_results f ON f.run_key = r.run_key
+LEFT JOIN provisioning_results p ON p.run_key = r.run_key
+"""

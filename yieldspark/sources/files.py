@@ -475,3 +475,14 @@ def metadata_from_sidecars(files: DataFrame, rules: list[tuple[str, str, str]])
     for o in outs[1:]:
         out = out.unionByName(o)
     return out
+
+
+# Reference SQL (DuckDB dialect) for the result CSVs and detail logs of a listing.
+LOG_TREE_FILES_SQL = """
+SELECT path, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder,
+       CASE WHEN regexp_matches(regexp_extract(path, '([^/]*)$', 1), '^[0-9]+_[0-9]+\\.csv$') THEN 'csv' ELSE 'log' END AS kind,
+       length
+FROM station_files
+WHERE regexp_matches(regexp_extract(path, '([^/]*)$', 1), '^[0-9]+_[0-9]+\\.csv$')
+   OR regexp_extract(path, '([^/]*)$', 1) = 'detail.log'
+"""
