@@ -229,6 +229,11 @@ def finite_values(measurements: DataFrame) -> DataFrame:
     )
 
 
+def all_tests(measurements: DataFrame) -> DataFrame:
+    """Distinct non-null test names."""
+    return measurements.select("test_name").where(F.col("test_name").isNotNull()).distinct()
+
+
 def exact_quantiles(values: DataFrame, group: str, probs: list[float]) -> DataFrame:
     """Exact linearly interpolated quantiles per group, without holding a group in memory.
 
@@ -292,7 +297,9 @@ def sequence_index(df: DataFrame, group_cols: list[str], order_cols: list, out:
 
 def iqr_limits(measurements: DataFrame) -> DataFrame:
     """Per test: q1 - 1.5 IQR and q3 + 1.5 IQR from exact interpolated quartiles; (0, 100) under 3 values."""
-    q = exact_quantiles(finite_values(measurements), "test_name", [0.25, 0.75])
+    q = all_tests(measurements).join(
+        exact_quantiles(finite_values(measurements), "test_name", [0.25, 0.75]), "test_name", "left"
+    ).withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
     iqr = F.col("q1") - F.col("q0")
     small = F.col("n") < 3
     return q.select(
@@ -309,6 +316,9 @@ def iqr_limits_approx(measurements: DataFrame, accuracy: int = 1000) -> DataFram
         F.count("*").alias("n_values"),
         F.percentile_approx("value", [0.25, 0.75], accuracy).alias("q"),
     )
+    q = all_tests(measurements).join(q, "test_name", "left").withColumn(
+        "n_values", F.coalesce(F.col("n_values"), F.lit(0)).cast("bigint")
+    )
     small = F.col("n_values") < 3
     q1 = F.when(~small, F.col("q")[0])
     q3 = F.when(~small, F.col("q")[1])
@@ -326,6 +336,9 @@ def sigma_limits(measurements: DataFrame) -> DataFrame:
     s = finite_values(measurements).groupBy("test_name").agg(
         F.count("*").alias("n_values"), F.avg("value").alias("m"), F.stddev_pop("value").alias("sd")
     )
+    s = all_tests(measurements).join(s, "test_name", "left").withColumn(
+        "n_values", F.coalesce(F.col("n_values"), F.lit(0)).cast("bigint")
+    )
     small = F.col("n_values") < 3
     return s.select(
         "test_name", "n_values",
