@@ -163,9 +163,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> Da
                 at = np.flatnonzero(inside)
                 if len(at):
                     hashes = passage_hashes(text, at, length).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.full(len(at), key)), pa.array(np.where(open_[at], at, -1 - at))], ["passage", "key", "at"])
+                    yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.where(open_[at], key, 0)), pa.array(np.where(open_[at], at, -1))], ["passage", "key", "at"])
 
-    bodies = docs.select(key, body)
+    # Both joins read the same columns, so that Spark shuffles the texts once for the two.
+    bodies = docs.select(key, body, others.alias("row"))
     passages = bodies.join(marks, "key").mapInArrow(look_inside, "passage long, key long, at long")
     same = Window.partitionBy("passage").orderBy("key", "at")
     edges = (
@@ -192,7 +193,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> Da
         spans = pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
         return {"row": batch.column("row"), "n_bytes": [len(t) for t in batch.column("body").to_pylist()], "removed": spans, "kept": pa.array(kept, pa.binary())}
 
-    rows = docs.select(key, body, others.alias("row")).join(marks, "key", "left").join(edges, "key", "left").select("row", "body", "marks", "edges")
+    rows = bodies.join(marks, "key", "left").join(edges, "key", "left").select("row", "body", "marks", "edges")
     schema = f"row {rows.schema['row'].dataType.simpleString()}, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
     return map_batches(rows, schema, cut).select("row.*", "n_bytes", "removed", "kept")
 
