@@ -42,14 +42,19 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - (width - done)], values[width - done :]) if width > done else values
 
 
-def phrase_starts(sums: np.ndarray, width: int) -> np.ndarray:
-    """Positions whose rolling hash is the smallest of some window of width positions; sums: see running_hash."""
+def phrase_starts(sums: np.ndarray, width: int, ends: list[int]) -> np.ndarray:
+    """Positions whose rolling hash is the smallest of some window of width positions; sums: see running_hash.
+
+    Windows that reach across the end of a text, given in ends, do not count.
+    """
     n = len(sums) - ROLL
     if n < width:
         return np.zeros(0, np.int64)
     at = np.arange(n)
     rolling = (range_hash(sums, at, at + ROLL) >> np.uint64(32)).astype(np.uint32)
     least = _sliding(rolling, width, np.minimum)
+    for end in ends:
+        least[max(0, end - width - ROLL + 2) : end] = 0
     padded = np.concatenate([np.zeros(width - 1, np.uint32), least, np.zeros(width - 1, np.uint32)])
     return np.flatnonzero(_sliding(padded, width, np.maximum) == rolling)
 
@@ -67,10 +72,11 @@ def _groups(texts: list[bytes]) -> Iterator[list[int]]:
 
 
 def phrases(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For blocks of texts: text number, start, size, next-bytes hash and continuation hash of each phrase.
+    """For blocks of texts: text number, start and size of each phrase, and three hashes.
 
     The next-bytes hash covers what every repeated passage around the phrase start shares; the continuation
-    hash covers all passages of ``length`` bytes that begin in the phrase.
+    hash covers all passages of ``length`` bytes that begin in the phrase; the surroundings hash covers all that
+    decides how the passages around the phrase start are parsed.
     """
     width = neighbourhood(length)
     after = length - 2 * width + 2
@@ -81,16 +87,19 @@ def phrases(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]
         ends = np.cumsum([len(texts[i]) for i in owners])
         for low in range(0, len(whole), 2 * BLOCK):
             high = min(low + 2 * BLOCK, len(whole))
-            first, last = max(0, low - width), min(len(whole), high + 3 * width + length)
+            first, last = max(0, low - 5 * width), min(len(whole), high + 3 * width + length)
             sums = running_hash(np.frombuffer(whole, np.uint8, last - first, first))
             begins = np.concatenate([[0], ends[:-1]])
-            at = np.union1d(phrase_starts(sums, width) + first, begins[(begins >= first) & (begins < last)])
+            at = np.union1d(phrase_starts(sums, width, (ends[(ends > first) & (ends < last)] - first).tolist()) + first, begins[(begins >= first) & (begins < last)])
             text = np.searchsorted(ends, at, side="right")
             stop = np.minimum(np.append(at[1:], last), ends[text])
             use = (at >= low) & (at < high) & (at + after <= ends[text])
             at, text, stop = at[use], text[use], stop[use]
             until = np.minimum(stop - 1 + length, ends[text])
-            yield owners[text], at - begins[text], stop - at, range_hash(sums, at - first, at + after - first), range_hash(sums, at - first, until - first)
+            left, right = np.maximum(at - 4 * width, begins[text]), np.minimum(at + length + 2 * width, ends[text])
+            around = range_hash(sums, left - first, right - first) + (at - left).astype(np.uint64)
+            at, until = at - first, until - first
+            yield owners[text], at + first - begins[text], stop - at - first, range_hash(sums, at, at + after), range_hash(sums, at, until), around
 
 
 def passage_hashes(text: bytes, starts: np.ndarray, length: int) -> np.ndarray:
@@ -112,10 +121,11 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def _unpack(marks: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of marked phrases, whether their continuation is repeated, and whether they stand for it."""
+def _unpack(marks: pa.Scalar) -> tuple[np.ndarray, ...]:
+    """Start and end of marked phrases; whether their continuation is repeated, whether they stand for it, and
+    whether the places that share their next bytes have different surroundings."""
     packed = np.array(marks.values, np.int64) if marks.is_valid else np.zeros(0, np.int64)
-    return packed >> 12, (packed >> 12) + ((packed >> 2) & 1023), (packed & 2) > 0, (packed & 1) > 0
+    return packed >> 13, (packed >> 13) + ((packed >> 3) & 1023), (packed & 2) > 0, (packed & 1) > 0, (packed & 4) > 0
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> DataFrame:
@@ -138,28 +148,32 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> Da
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("key").to_numpy()
-            for owner, start, size, near, rest in phrases(batch.column("body").to_pylist(), length):
-                columns = [near.view(np.int64), rest.view(np.int64), keys[owner], start << 10 | size]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["near", "rest", "key", "at"])
+            for owner, start, size, near, rest, around in phrases(batch.column("body").to_pylist(), length):
+                columns = [near.view(np.int64), rest.view(np.int64), around.view(np.int64), keys[owner], start << 10 | size]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["near", "rest", "around", "key", "at"])
 
-    parsed = docs.select(key, body).mapInArrow(parse, "near long, rest long, key long, at long")
+    parsed = docs.select(key, body).mapInArrow(parse, "near long, rest long, around long, key long, at long")
     order = Window.partitionBy("near").orderBy("rest", "key", "at")
     before, after = F.lag("rest").over(order), F.lead("rest").over(order)
+    whole = Window.partitionBy("near")
+    differ = F.min("around").over(whole) != F.max("around").over(whole)
     like = lambda x: F.coalesce(x == F.col("rest"), F.lit(False))
     twice = (
-        parsed.select("key", "at", before.isNull().alias("first"), after.isNull().alias("last"), like(before).alias("as_before"), like(after).alias("as_after"))
+        parsed.select("key", "at", before.isNull().alias("first"), after.isNull().alias("last"), like(before).alias("as_before"), like(after).alias("as_after"), differ.alias("differ"))
         .where("not (first and last)")
-        .select("key", F.shiftleft("at", 2).bitwiseOR(F.when(F.col("as_before"), 2).when(F.col("as_after"), 3).otherwise(0)).alias("mark"))
+        .select("key", (F.shiftleft("at", 3) + F.when(F.col("differ"), 4).otherwise(0) + F.when(F.col("as_before"), 2).when(F.col("as_after"), 3).otherwise(0)).alias("mark"))
     )
     marks = saved(twice.groupBy("key").agg(F.collect_set("mark").alias("marks")))
 
     def look_inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text, marked in zip(batch.column("key").to_pylist(), batch.column("body").to_pylist(), batch.column("marks"), strict=True):
-                start, end, known, stands = _unpack(marked)
+                start, end, known, stands, differ = _unpack(marked)
                 places = len(text) - length + 1
                 open_ = covered(start - 2 * width + 2, start - width + 2, places) & ~covered(start[known], end[known], places)
-                inside = open_ | covered(start[stands], end[stands], places)
+                # A repeated phrase is needed as a counterpart only where some place like it has other surroundings.
+                edge = covered(start[differ] - 2 * width + 2, start[differ] - width + 2, places)
+                inside = open_ | edge & covered(start[stands], end[stands], places)
                 at = np.flatnonzero(inside)
                 if len(at):
                     hashes = passage_hashes(text, at, length).view(np.int64)
@@ -177,7 +191,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> Da
     def cut(batch: pa.RecordBatch) -> dict[str, object]:
         removed, kept = [], []
         for text, marked, edge in zip(batch.column("body").to_pylist(), batch.column("marks"), batch.column("edges"), strict=True):
-            start, end, known, _ = _unpack(marked)
+            start, end, known, *_ = _unpack(marked)
             last = max(len(text) - length + 1, 0)
             start, end = start[known], np.minimum(end[known], last)
             extra = np.array(edge.values, np.int64) if edge.is_valid else np.zeros(0, np.int64)
