@@ -149,10 +149,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> Da
         for batch in batches:
             keys = batch.column("key").to_numpy()
             for owner, start, size, near, rest, around in phrases(batch.column("body").to_pylist(), length):
-                columns = [near.view(np.int64), rest.view(np.int64), around.view(np.int64), keys[owner], start << 10 | size]
+                columns = [near.view(np.int64), rest.view(np.int64), (around >> np.uint64(32)).astype(np.int32), keys[owner], start << 10 | size]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["near", "rest", "around", "key", "at"])
 
-    parsed = docs.select(key, body).mapInArrow(parse, "near long, rest long, around long, key long, at long")
+    parsed = docs.select(key, body).mapInArrow(parse, "near long, rest long, around int, key long, at long")
     order = Window.partitionBy("near").orderBy("rest", "key", "at")
     before, after = F.lag("rest").over(order), F.lead("rest").over(order)
     whole = Window.partitionBy("near")
@@ -170,7 +170,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> Da
             for key, text, marked in zip(batch.column("key").to_pylist(), batch.column("body").to_pylist(), batch.column("marks"), strict=True):
                 start, end, known, stands, differ = _unpack(marked)
                 places = len(text) - length + 1
-                open_ = covered(start - 2 * width + 2, start - width + 2, places) & ~covered(start[known], end[known], places)
+                # No repeated passage has a phrase start there whose next bytes stand only once.
+                once = np.setdiff1d(end, start)
+                open_ = covered(start - 2 * width + 2, start - width + 2, places) & ~covered(once - 2 * width + 2, once - width + 2, places)
+                open_ &= ~covered(start[known], end[known], places)
                 # A repeated phrase is needed as a counterpart only where some place like it has other surroundings.
                 edge = covered(start[differ] - 2 * width + 2, start[differ] - width + 2, places)
                 inside = open_ | edge & covered(start[stands], end[stands], places)
