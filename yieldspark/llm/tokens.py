@@ -48,10 +48,10 @@ class TokenCounter:
         self.known = dict(self.whole)
 
     def _merge(self, pre_tokens: set[str]) -> None:
-        missing = list(pre_tokens - self.known.keys())
+        missing = [p for p in pre_tokens if p not in self.known]
         if len(self.known) + len(missing) > KNOWN_MOST:
             self.known = dict(self.whole)
-            missing = list(pre_tokens - self.known.keys())
+            missing = [p for p in pre_tokens if p not in self.known]
         for k in range(0, len(missing), 10_000):
             words = missing[k : k + 10_000]
             encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
