@@ -42,9 +42,10 @@ def as_finite(x: Column | str) -> Column:
 
 
 def truncate(x: Column | str) -> Column:
-    """Truncation toward zero of a finite double."""
+    """Truncation toward zero of a finite double, as a double."""
     c = _col(x)
-    return F.when(c >= 0, F.floor(c)).otherwise(F.ceil(c))
+    # From 2 ** 53 on every double is whole, and past 2 ** 63 floor and ceil would overflow.
+    return F.when(F.abs(c) >= 2.0**53, c).when(c >= 0, F.floor(c).cast("double")).otherwise(F.ceil(c).cast("double"))
 
 
 def shortest_decimal(x: Column | str) -> Column:

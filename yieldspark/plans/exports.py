@@ -50,11 +50,25 @@ def preferred_order(df: DataFrame, preferred: list[str]) -> DataFrame:
     return df.select(*first, *[c for c in df.columns if c not in first])
 
 
+#: Options under which values come back as they were written: outer spaces, line breaks, quotes,
+#: backslashes, microseconds, and empty text apart from null (written as ``\\N``).
+CSV_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as CSV with a header, replacing ``path``; return the rows read back."""
-    df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    return df.sparkSession.read.schema(ddl).option("header", True).option("encoding", "UTF-8").csv(path)
+    return df.sparkSession.read.schema(ddl).options(**CSV_OPTIONS, multiLine="true").csv(path)
 
 
 def export_path(spark, name: str) -> str:

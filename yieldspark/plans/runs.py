@@ -41,7 +41,8 @@ def save_runs(measurements: DataFrame, store: str) -> None:
     cols = MEASUREMENT_COLUMNS + ["run_id"]
     (
         measurements.select(*cols)
-        .repartition("run_id")
+        # Few files per run, but a large run is split over many tasks.
+        .hint("rebalance", "run_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")

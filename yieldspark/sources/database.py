@@ -181,7 +181,7 @@ def provisioning_error(cell: Column, numeric: bool) -> tuple[Column, Column]:
     trunc = truncate(num)
     code_text = F.when(
         F.abs(trunc) < F.lit(9.0e18), trunc.cast("bigint").cast("string")
-    ).otherwise(trunc.cast("decimal(38,0)").cast("string"))
+    ).otherwise(F.format_string("%.0f", trunc))
     if numeric:
         no_error = cell.isNull() | (is_finite(num) & (trunc == 0))
     else:

@@ -109,14 +109,13 @@ def path_station(path: Column | str = "path") -> Column:
 
 
 def _stamp_date(stamp: Column) -> Column:
-    n = F.length(stamp)
     full = F.concat(
         F.substring(stamp, 1, 4), F.lit("-"), F.substring(stamp, 5, 2), F.lit("-"), F.substring(stamp, 7, 2),
         F.lit(" "), F.substring(stamp, 9, 2), F.lit(":"), F.substring(stamp, 11, 2), F.lit(":"),
         F.substring(stamp, 13, 2),
     )
     day = F.concat(F.substring(stamp, 1, 4), F.lit("-"), F.substring(stamp, 5, 2), F.lit("-"), F.substring(stamp, 7, 2))
-    return F.when(n >= 14, full).when(n >= 8, day)
+    return F.when(stamp.rlike("^[0-9]{14}"), full).when(stamp.rlike("^[0-9]{8}"), day)
 
 
 def _unit_component(p: Column) -> Column:
@@ -173,6 +172,7 @@ def prune_by_path_date(files: DataFrame, date_from: int | None, date_to: int | N
 def _tokenise(text: str | None) -> list | None:
     if text is None:
         return None
+    csv.field_size_limit(2**31 - 1)  # cells may be long; the module's own limit would lose the file
     try:
         return [row for row in csv.reader(io.StringIO(text, newline="")) if row]
     except csv.Error:
