@@ -29,6 +29,17 @@ def test_sequence_index_matches_row_number(spark):
     assert a == b
 
 
+def test_sequence_index_is_whole_when_only_the_index_is_read(spark):
+    rows = spark.range(0, 200_000, 1, 16).select(
+        F.when(F.col("id") % 3 > 0, F.lit("hot")).otherwise((F.col("id") % 40).cast("string")).alias("g"),
+        F.pmod(F.xxhash64("id"), F.lit(1_000_003)).alias("v"), F.repeat(F.lit("x"), (F.col("id") % 90).cast("int")).alias("t"),
+    )
+    got = limits.sequence_index(rows, ["g"], ["v", "t"], "idx")
+    per_group = got.groupBy("g").agg(F.count("*").alias("n"), F.count_distinct("idx").alias("d"), F.min("idx").alias("lo"), F.max("idx").alias("hi"))
+    wrong = per_group.where((F.col("n") != F.col("d")) | (F.col("lo") != 0) | (F.col("hi") != F.col("n") - 1))
+    assert wrong.count() == 0
+
+
 def test_exact_quantiles_match_numpy(spark):
     rnd = random.Random(3)
     vals = [("hot", rnd.gauss(0, 1)) for _ in range(2000)] + [("small", float(x)) for x in (1, 2, 3, 4, 100)]

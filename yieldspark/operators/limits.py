@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from yieldspark.functions.names import candidate_keys, key_spaces, key_underscore, tester_aliases
 from yieldspark.functions.numbers import as_limit, as_number, is_finite
+from yieldspark.session import ensure_checkpoint_dir
 
 INF = float("inf")
 
@@ -244,22 +245,13 @@ def exact_quantiles(values: DataFrame, group: str, probs: list[float]) -> DataFr
     ranked = sequence_index(values, [group], ["value"], "rank")
     counts = values.groupBy(group).agg(F.count("*").alias("n"))
     ranked = ranked.join(counts.withColumnRenamed(group, "__grp"), F.col(group) == F.col("__grp")).drop("__grp")
-    outs = []
+    picked = []
     for i, p in enumerate(probs):
         pos = (F.col("n") - 1) * F.lit(p)
-        lo_rank = F.floor(pos)
-        hi_rank = F.ceil(pos)
-        frac = pos - lo_rank
-        at = ranked.where((F.col("rank") == lo_rank) | (F.col("rank") == hi_rank)).groupBy(group).agg(
-            F.max(F.when(F.col("rank") == lo_rank, F.col("value"))).alias("v_lo"),
-            F.max(F.when(F.col("rank") == hi_rank, F.col("value"))).alias("v_hi"),
-            F.first(frac).alias("frac"),
-        )
-        outs.append(at.select(group, (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")).alias(f"q{i}")))
-    out = counts
-    for o in outs:
-        out = out.join(o, group, "left")
-    return out
+        low = F.max(F.when(F.col("rank") == F.floor(pos), F.col("value")))
+        high = F.max(F.when(F.col("rank") == F.ceil(pos), F.col("value")))
+        picked.append((low + (high - low) * F.first(pos - F.floor(pos))).alias(f"q{i}"))
+    return counts.join(ranked.groupBy(group).agg(*picked), group, "left")
 
 
 def sequence_index(df: DataFrame, group_cols: list[str], order_cols: list, out: str = "idx") -> DataFrame:
@@ -268,8 +260,10 @@ def sequence_index(df: DataFrame, group_cols: list[str], order_cols: list, out:
     ``row_number`` over a window would put a whole group into one task; a group may hold a third
     of all rows. Instead the rows are range-partitioned and sorted by (group, order), each
     partition's first position per group is derived from the counts of earlier partitions, and
-    the index is that offset plus the row's position in its partition.
+    the index is that offset plus the row's position in its partition. The sorted rows are written
+    to the checkpoint folder, since a second sort may cut them into other partitions.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     keys = [F.col(c) for c in group_cols]
     # Names sort ascending with nulls first; Columns are taken as given sort orders.
     sort_cols = [k.asc_nulls_first() for k in keys] + [
@@ -278,7 +272,7 @@ def sequence_index(df: DataFrame, group_cols: list[str], order_cols: list, out:
     sorted_df = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
     with_pos = sorted_df.withColumn("__pid", F.spark_partition_id()).withColumn(
         "__mid", F.monotonically_increasing_id()
-    )
+    ).checkpoint()
     # Rows of one group in one partition are contiguous after the sort.
     per_part = with_pos.groupBy(*group_cols, "__pid").agg(
         F.count("*").alias("__cnt"), F.min("__mid").alias("__first")

@@ -436,7 +436,7 @@ def load_test_db(spark: SparkSession, tables_dir: str, run_id: str = "db-all") -
     from yieldspark.plans import runs as rn
     site = Site(spark, tables_dir)
     store = rn.snapshot_store(spark)
-    rn.save_runs(site.measurements.withColumn("run_id", F.lit(run_id)), store)
+    rn.save_runs(site.measurements.withColumn("run_id", F.lit(run_id)), store, [run_id])
     rows = rn.read_runs(spark, store, [run_id])
     return rows.select("run_id", *MEASUREMENT_COLUMNS)
 

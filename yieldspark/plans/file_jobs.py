@@ -207,7 +207,7 @@ def file_run_summary(
     run_id = f"files-{date_from}-{date_to}"
     rows, _ = load_files(site.table("station_files"), date_from, date_to)
     store = rn.snapshot_store(spark)
-    rn.save_runs(rows.select(*MEASUREMENT_COLUMNS).withColumn("run_id", F.lit(run_id)), store)
+    rn.save_runs(rows.select(*MEASUREMENT_COLUMNS).withColumn("run_id", F.lit(run_id)), store, [run_id])
     stored = rn.read_runs(spark, store, [run_id])
     catalog = spark.createDataFrame(
         [(run_id, "files", "", "landing")], "run_id string, data_source string, db_profile string, path string"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldspark.operators.limits import override_edits
-from yieldspark.session import store_dir
+from yieldspark.session import read_stored, store_dir
 
 OVERRIDE_SCHEMA = "test_name string, lo double, hi double, run_id string"
 
@@ -21,11 +21,8 @@ def override_store(spark: SparkSession) -> str:
 
 def read_overrides(spark: SparkSession, store: str, run_id: str) -> DataFrame:
     """The stored override set of a run (empty when none was saved)."""
-    try:
-        df = spark.read.schema(OVERRIDE_SCHEMA).parquet(store)
-    except Exception:  # no override was ever stored
-        return spark.createDataFrame([], OVERRIDE_SCHEMA).drop("run_id")
-    return df.where(F.col("run_id") == run_id).drop("run_id")
+    stored = read_stored(spark, store, OVERRIDE_SCHEMA)
+    return stored.where((F.col("run_id") == run_id) & F.col("test_name").isNotNull()).drop("run_id")
 
 
 def apply_edits(
@@ -47,6 +44,8 @@ def apply_edits(
         names = spark.createDataFrame([(t,) for t in sorted(touched)], "test_name string")
         result = current.join(names, "test_name", "left_anti").unionByName(new_rows)
     # Materialise before overwriting the partition the result may have been read from.
-    result = result.withColumn("run_id", F.lit(run_id)).checkpoint()
-    result.write.mode("overwrite").partitionBy("run_id").parquet(store)
-    return result.drop("run_id")
+    result = result.checkpoint()
+    # The row without a test name replaces the older set even if no override is left.
+    stored = result.unionByName(spark.createDataFrame([(None, None, None)], result.schema)).withColumn("run_id", F.lit(run_id))
+    stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(store)
+    return result

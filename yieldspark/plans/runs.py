@@ -16,9 +16,10 @@ from yieldspark.operators import status as st
 from yieldspark.operators.metadata import match_serial
 from yieldspark.operators.sizing import broadcast_if_small
 from yieldspark.schema import MEASUREMENT_COLUMNS, MEASUREMENT_SCHEMA, RUN_ATTRIBUTES, UNIT_KEY
-from yieldspark.session import store_dir
+from yieldspark.session import read_stored, store_dir
 
-SNAPSHOT_SCHEMA = ", ".join(f"{n} {t}" for n, t in MEASUREMENT_SCHEMA) + ", run_id string"
+# Each stored run has one placeholder row, so that a run without measurements replaces its older rows too.
+SNAPSHOT_SCHEMA = ", ".join(f"{n} {t}" for n, t in MEASUREMENT_SCHEMA) + ", placeholder boolean, run_id string"
 CATALOG_SCHEMA = "run_id string, created_at timestamp_ntz, data_source string, db_profile string, path string"
 MERGED_TEST_DEFAULT = 50
 PREVIEW_ROWS = 1000
@@ -36,11 +37,16 @@ def summary_store(spark: SparkSession) -> str:
     return store_dir(spark, "summaries")
 
 
-def save_runs(measurements: DataFrame, store: str) -> None:
-    """Write each run's rows (column ``run_id``) into its partition, replacing only those runs."""
-    cols = MEASUREMENT_COLUMNS + ["run_id"]
+def save_runs(measurements: DataFrame, store: str, run_ids: list[str]) -> None:
+    """Write the rows of the given runs (column ``run_id``) into their partitions, replacing only those runs.
+
+    A run without rows is stored as empty.
+    """
+    spark = measurements.sparkSession
+    rows = measurements.where(F.col("run_id").isin(run_ids)).select(*MEASUREMENT_COLUMNS, F.lit(False).alias("placeholder"), "run_id")
+    placeholders = spark.createDataFrame([(r, True) for r in run_ids], "run_id string, placeholder boolean")
     (
-        measurements.select(*cols)
+        rows.unionByName(placeholders, allowMissingColumns=True)
         # Few files per run, but a large run is split over many tasks.
         .hint("rebalance", "run_id")
         .write.mode("overwrite")
@@ -52,10 +58,7 @@ def save_runs(measurements: DataFrame, store: str) -> None:
 
 def read_runs(spark: SparkSession, store: str, run_ids: list[str] | None = None) -> DataFrame:
     """Stored rows of the given runs (all runs when None); a run never written reads as empty."""
-    try:
-        df = spark.read.schema(SNAPSHOT_SCHEMA).parquet(store)
-    except Exception:  # nothing stored yet
-        df = spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    df = read_stored(spark, store, SNAPSHOT_SCHEMA).where(~F.coalesce("placeholder", F.lit(False))).drop("placeholder")
     if run_ids is not None:
         df = df.where(F.col("run_id").isin(run_ids))
     return df

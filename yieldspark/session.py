@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: adaptive execution re-plans joins and partition counts from runtime
 # sizes, splits skewed join partitions, and ANSI mode turns silent overflow into errors.
@@ -75,6 +76,16 @@ def store_dir(spark: SparkSession, name: str) -> str:
     return root.rstrip("/") + "/" + name
 
 
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that jobs write; empty if none was written yet. Other read errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def local_path(uri: str) -> str | None:
     """The local path of a ``file:`` URI or plain path, else None (remote storage)."""
     if uri.startswith("file:"):

@@ -16,17 +16,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldspark.schema import MEASUREMENT_COLUMNS
+from yieldspark.session import read_stored
 from yieldspark.sources import files as fl
 
 LISTING_SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content binary, day string"
 UNDATED = "undated"
+ARCHIVE_OF_MEMBER = r"(?i)^(.*?\.(?:zip|tar|tar\.gz|tgz))/"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def day_key() -> F.Column:
-    """Partition key of a listed file: its folder (or archive name) date, else 'undated'."""
-    day = F.coalesce(fl.path_day(), F.nullif(fl.archive_day(), F.lit("")).cast("int"))
+    """Partition key of a listed file: its folder (or archive name) date, else 'undated'.
+
+    Rows from an archive member have the archive's key, whatever dates the member's own path holds, so that
+    rebuilding a partition always finds all files whose rows it replaces.
+    """
+    archive = F.regexp_extract("path", ARCHIVE_OF_MEMBER, 1)
+    listed = F.when(archive != "", archive).otherwise(F.col("path"))
+    day = F.coalesce(fl.path_day(listed), F.nullif(fl.archive_day(listed), F.lit("")).cast("int"))
     return F.coalesce(day.cast("string"), F.lit(UNDATED))
 
 
@@ -40,10 +47,7 @@ def new_files(listing: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def record_manifest(spark: SparkSession, manifest_path: str, picked: DataFrame) -> DataFrame:
     """Record picked-up files (path, length) in the manifest after a successful load."""
-    try:
-        current = spark.read.parquet(manifest_path)
-    except Exception:  # first load: no manifest yet
-        current = spark.createDataFrame([], "path string, length bigint")
+    current = read_stored(spark, manifest_path, "path string, length bigint")
     merged = current.join(picked.select("path"), "path", "left_anti").unionByName(picked.select("path", "length"))
     # Materialise before replacing the table it was read from.
     merged = merged.checkpoint()
@@ -55,10 +59,7 @@ def merge_listing(spark: SparkSession, listing_path: str, batch: DataFrame) -> l
     """Merge a batch of listed files into the listing table; return the touched day partitions."""
     batch = batch.withColumn("day", day_key())
     touched = [r.day for r in batch.select("day").distinct().collect()]
-    try:
-        current = spark.read.schema(LISTING_SCHEMA).parquet(listing_path).where(F.col("day").isin(touched))
-    except Exception:  # first batch: no listing yet
-        current = spark.createDataFrame([], LISTING_SCHEMA)
+    current = read_stored(spark, listing_path, LISTING_SCHEMA).where(F.col("day").isin(touched))
     merged = current.join(batch.select("path"), "path", "left_anti").unionByName(batch.select(*current.columns))
     merged = merged.checkpoint()
     (
@@ -113,7 +114,3 @@ def ingest_incremental(
 
 def read_measurements(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path)
-
-
-def measurement_columns() -> list[str]:
-    return ["path", "line", "format", "folder", *MEASUREMENT_COLUMNS, "versions"]
