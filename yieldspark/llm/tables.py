@@ -25,6 +25,20 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def saved_as_dealt(df: DataFrame) -> DataFrame:
+    """Like saved, but later joins on the key by which df is partitioned need no shuffle of it.
+
+    A table saved from an adaptive plan forgets its partitioning, so adaptive planning is off while it is computed.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.adaptive.enabled"
+    before = conf.get(name)
+    conf.set(name, "false")
+    try:
+        return saved(df.select("*"))
+    finally:
+        conf.set(name, before)
+
+
 def utf8(column: str) -> Column:
     """A text column as UTF-8 bytes; null as no bytes."""
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
