@@ -31,8 +31,8 @@ def extract_metadata(
 ) -> DataFrame:
     """(group..., field, value, origin) with the first available value per group and field.
 
-    ``sidecars`` holds (folder, field, value) found in sidecar logs; it applies to groups that
-    contain a ``folder`` column.
+    ``sidecars`` holds (folder, field, value) found in sidecar logs; it applies to groups of
+    rows with a ``folder`` column.
     """
     cands = []
     ordered = rows.withColumn("__ord", F.struct(F.col("ts").isNull(), "ts"))
@@ -45,9 +45,9 @@ def extract_metadata(
         if rule.key:
             m = metadata_by_test_name(rows, rule.key, rule.aliases, group)
             cands.append(m.select(*group, F.lit(rule.field).alias("field"), "value", F.lit(2).alias("prio"), F.lit("measurement").alias("origin")))
-        if rule.log_file and sidecars is not None and "folder" in group:
+        if rule.log_file and sidecars is not None and "folder" in rows.columns:
             s = sidecars.where(F.col("field") == rule.field).select(F.col("folder").alias("__f"), "value")
-            keys = rows.select(*group).distinct()
+            keys = rows.select(*dict.fromkeys([*group, "folder"])).distinct()
             j = keys.join(s, keys["folder"] == s["__f"]).drop("__f")
             cands.append(j.select(*group, F.lit(rule.field).alias("field"), "value", F.lit(3).alias("prio"), F.lit("sidecar").alias("origin")))
         if rule.log_file:
@@ -90,7 +90,7 @@ def serial_metadata(
         F.count("*").alias("n_rows"),
         F.min_by(F.struct("station", "source", "operation", "raw_date", "device_sn"), first).alias("f"),
     )
-    meta = metadata_map(extract_metadata(b, ["sn", "block"] + (["folder"] if has_folder else []), rules, sidecars), ["sn", "block"])
+    meta = metadata_map(extract_metadata(b, ["sn", "block"], rules, sidecars), ["sn", "block"])
     j = attrs.join(meta, ["sn", "block"], "left")
     return j.select(
         "sn", "block", "n_rows",
