@@ -44,3 +44,11 @@ def test_text_unlike_its_language_is_rejected(spark):
     bad = [(900, "en", " ".join("".join(map(chr, draw.integers(97, 123, 7))) for _ in range(80)))]
     kept = {r["doc_id"]: r["kept"] for r in judge_quality(spark.createDataFrame(good + bad, "doc_id long, lang string, text string")).collect()}
     assert not kept.pop(900) and sum(kept.values()) >= 298
+
+
+def test_labelled_texts_are_told_apart(spark, sf001):
+    labels = spark.read.parquet(f"{sf001}/labels.parquet")
+    judged = judge_quality(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang", "text"))
+    times = Counter((r["quality"], r["kept"]) for r in judged.where("not base_failed").join(labels, "doc_id").collect())
+    assert times[0, False] >= 0.6 * (times[0, False] + times[0, True]) > 0
+    assert times[1, True] >= 0.9 * (times[1, False] + times[1, True]) > 0

@@ -21,8 +21,8 @@ from yieldspark.llm.text import BLOCK, SPACES, shingles, word_hashes
 
 ORDER, BITS = 4, 6
 SYMBOLS = "#*$%&|<>"
-#: A band's half-width, in standard deviations of log perplexity as estimated from quartiles.
-BAND = 6.0
+#: Distance of a band's bounds from the median, in standard deviations as estimated from the quartile on that side.
+BAND = 3.0
 
 
 def _classes() -> np.ndarray:
@@ -187,8 +187,8 @@ def judge_quality(docs: DataFrame, band: float = BAND) -> DataFrame:
 
     base_failed: fewer than 50 words, or more than half of the words in three-word windows that the text
     repeats. kept: the base rules hold and log_perplexity lies in the language's band, the median of the
-    texts that pass the base rules plus or minus ``band`` standard deviations (taken from the quartiles, and
-    at least 0.05). A null language is a language of its own; null texts count as empty and fail.
+    texts that pass the base rules plus or minus ``band`` standard deviations, each side with its own, taken
+    from its quartile. A null language is a language of its own; null texts count as empty and fail.
     Other columns are passed on; ones with added names are replaced.
     """
     counted = count_grams(docs).toPandas()
@@ -215,8 +215,10 @@ def judge_quality(docs: DataFrame, band: float = BAND) -> DataFrame:
     scored = saved(map_batches(rows, schema, score).withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))))
     quartiles = F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000)
     bands = scored.where("not base_failed").groupBy(F.col("_lang").alias("_of")).agg(quartiles.alias("q"))
-    width = band * F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.349, F.lit(0.05))
-    inside = F.abs(F.col("log_perplexity") - F.col("q")[1]) <= width
+    low, middle, high = (F.col("q")[k] for k in range(3))
+    # Texts that are all alike have no spread, but their sums may differ in the last digits.
+    reach = lambda side: band * F.greatest(side / 0.6745, F.lit(1e-6))
+    inside = F.col("log_perplexity").between(middle - reach(middle - low), middle + reach(high - middle))
     judged = scored.join(F.broadcast(bands), F.col("_lang").eqNullSafe(F.col("_of")), "left")
     return judged.select("row.*", *COUNTS, "log_perplexity", "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"))
 
