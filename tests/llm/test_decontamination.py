@@ -37,3 +37,12 @@ def test_passages_equal_brute_force(spark, docs, no_docs, monkeypatch):
                 assert plain_words(span) == plain_words(texts[r["doc_id"]])[p["first"] : p["last"] + 1]
     assert find_passages(rows, benchmark.limit(0)).where("size(passages) > 0").count() == 0
     assert find_passages(no_docs, benchmark).count() == 0
+
+
+def test_letters_whose_bytes_look_like_spaces(spark):
+    # Made-up sentences; in UTF-8 their letters à, х and 酠 hold the bytes A0 and 85.
+    items = [(1, "il va à la gare à midi et revient à la maison"), (2, "хлеб и воздух"), (3, "酠 a b")]
+    docs = spark.createDataFrame([(i, f"before {text} after") for i, text in items], "doc_id long, text string")
+    for r in find_passages(docs, spark.createDataFrame(items, "item_id long, text string")).collect():
+        _, want = hits(r["text"], items, 10)
+        assert want and {(p["item"], p["first"], p["last"]) for p in r["passages"]} == want

@@ -34,7 +34,8 @@ def window_patterns(items: list[tuple[str, bytes]], width: int) -> dict[str, set
     """The benchmark's windows of width words, with the items that hold each; a shorter item is one window."""
     found: dict[str, set[str]] = {}
     for item, text in items:
-        words = normalise(text).split()
+        # Only at spaces: other characters that str.split() takes for white space are bytes of letters here.
+        words = [word for word in normalise(text).split(" ") if word]
         for k in range(max(1, len(words) - width + 1) if words else 0):
             found.setdefault(" " + " ".join(words[k : k + width]) + " ", set()).add(item)
     return found
