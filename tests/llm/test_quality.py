@@ -3,7 +3,8 @@ from collections import Counter
 
 import numpy as np
 
-from yieldspark.llm.quality import BITS, COUNTS, ORDER, judge_quality, kneser_ney, log_probabilities
+from yieldspark.llm import quality
+from yieldspark.llm.quality import COUNTS, judge_quality, log_probabilities, word_facts
 
 
 def plain_counts(text):
@@ -30,11 +31,34 @@ def test_counts_equal_brute_force(docs, no_docs):
 
 def test_probabilities_after_a_context_add_up_to_one():
     draw = np.random.default_rng(2)
-    grams, counts = np.unique(draw.geometric(0.2, (3000, ORDER)).clip(0, 63) @ (1 << (BITS * np.arange(ORDER)[::-1])), return_counts=True)
-    model = kneser_ney(grams, counts)
-    for context in [*(grams[:5] >> BITS), 63 << 12 | 62 << 6 | 61]:  # the last was never seen
-        following = (int(context) << BITS | np.arange(2**BITS)).astype(np.uint32)
-        assert abs(np.exp(log_probabilities(model, following).astype(float)).sum() - 1) < 1e-3
+    before, word = draw.geometric(0.2, (2, 3000)).clip(0, 63).astype(np.uint64)
+    pairs, counts = np.unique(before << np.uint64(32) | word, return_counts=True)
+    words, facts = word_facts(pairs, counts)
+    times = np.array([*((counts == k).sum() for k in (1, 2, 3, 4)), len(counts)])
+    for context in np.unique(before):
+        # A pair that was never seen has the count 0.
+        following = context << np.uint64(32) | words
+        seen = np.array([dict(zip(pairs.tolist(), counts.tolist(), strict=True)).get(p, 0) for p in following.tolist()])
+        with np.errstate(divide="ignore"):  # a word that only begins pairs has no probability
+            assert abs(np.exp(log_probabilities(following, seen, words, facts, times)).sum() - 1) < 1e-9
+
+
+def test_ranges_do_not_change_perplexity(spark, docs, monkeypatch):
+    rows = docs.select("doc_id", "lang", "text")
+    found = []
+    for size in (1 << 25, 100_000):
+        monkeypatch.setattr(quality, "RANGE_BYTES", size)
+        found.append(sorted((r["doc_id"], round(r["log_perplexity"], 6)) for r in judge_quality(rows).collect()))
+    assert found[0] == found[1] and len({p for _, p in found[0]}) > 100
+
+
+def test_shuffled_words_are_less_likely(spark):
+    draw = np.random.default_rng(7)
+    phrases = [" ".join(f"w{k}" for k in draw.integers(0, 900, 4)) for _ in range(300)]
+    texts = [" ".join(draw.choice(phrases, 40, replace=False)) for _ in range(200)]
+    rows = [(i, "en", t) for i, t in enumerate(texts)] + [(900, "en", " ".join(draw.permutation(texts[0].split())))]
+    judged = {r["doc_id"]: r for r in judge_quality(spark.createDataFrame(rows, "doc_id long, lang string, text string")).collect()}
+    assert judged[900]["log_perplexity"] > 1.5 * judged[0]["log_perplexity"] and not judged[900]["kept"]
 
 
 def test_text_unlike_its_language_is_rejected(spark):

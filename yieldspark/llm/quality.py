@@ -1,15 +1,17 @@
-"""Quality rules: plain counts of a text, and its perplexity under a character model of its language.
-
-The model is an interpolated modified Kneser-Ney model over 4 characters, counted by Spark over all texts.
-Bytes are folded into 64 classes, so a language has at most 64 ** 4 n-grams however large the corpus is;
-that bounds the table on the driver and its copies on the workers. N-grams are kept in sorted
-arrays of packed codes. A document is rejected if its perplexity lies outside its language's band.
+"""Quality rules: plain counts of a text, and its perplexity under a word model of its language.
+
+The model is an interpolated modified Kneser-Ney model over pairs of words, counted over all texts. Pairs
+are kept in sorted arrays of packed hashes (32 bits a word), split by a hash of the pair, so that more text
+means more ranges and not larger ones, and frequent words are dealt over all ranges. What a range must know
+about its words (how often and before how many others they stand) is summed by word and sent back to it. Each
+range then adds up its share of every text's log probability. A text is part of the corpus that judges it. A document is rejected if its perplexity lies
+outside its language's band.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,47 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldspark.llm.tables import map_batches, read, saved
-from yieldspark.llm.text import BLOCK, SPACES, shingles, word_hashes
+from yieldspark.llm.text import BLOCK, SPACES, mix, shingles, word_hashes
 
-ORDER, BITS = 4, 6
+#: Bytes of text whose word pairs one task counts, and bytes of text that are split by range at a time.
+RANGE_BYTES, SPLIT_BYTES = 1 << 25, 1 << 23
 SYMBOLS = "#*$%&|<>"
 #: Distance of a band's bounds from the median, in standard deviations as estimated from the quartile on that side.
 BAND = 3.0
 
 
-def _classes() -> np.ndarray:
-    """Class of each byte: 0 is the edge of a text, letters have their own, other bytes share some."""
-    table = np.zeros(256, np.uint32)
-    for byte in range(256):
-        char = chr(byte)
-        if byte >= 128:
-            table[byte] = 40 + byte % 24
-        elif char.isalpha():
-            table[byte] = 1 + (byte | 32) - 97 if char.islower() else 27
-        elif char.isdigit():
-            table[byte] = 28
-        else:
-            table[byte] = {" ": 29, "\n": 30, ".": 31, ",": 32, "'": 33, "-": 34, "!": 35, "?": 36}.get(char, 37 + (byte in SYMBOLS.encode()))
-    return table
-
-
-CLASSES = _classes()
-
-
-def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Packed n-gram ending at each byte of the texts, and the ends of the texts in that array."""
-    gap = b"\0" * (ORDER - 1)
-    codes = CLASSES[np.frombuffer(gap + gap.join(texts) + gap, np.uint8)]
-    # A zero byte inside a text has the class of a control character, not that of an edge.
-    packed = np.zeros(len(codes) - ORDER + 1, np.uint32)
-    for k in range(ORDER):
-        packed = (packed << np.uint32(BITS)) | codes[k : k + len(packed)]
-    lengths = np.array([len(t) for t in texts])
-    ends = np.cumsum(lengths)
-    at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(np.arange(len(texts)) * (ORDER - 1), lengths)
-    return packed[at], ends
-
-
 def _blocks(texts: list[bytes], languages: list[str | None]) -> Iterator[tuple[str, list[int]]]:
     """Numbers of texts of one language, at most about BLOCK bytes at a time."""
     by_language: dict[str, list[int]] = {}
@@ -74,90 +44,131 @@ def _blocks(texts: list[bytes], languages: list[str | None]) -> Iterator[tuple[s
         yield language, block
 
 
-def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    grams, back = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-    return grams, np.bincount(back, np.concatenate([p[1] for p in parts])).astype(np.int64)
+def word_pairs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each word of the texts packed behind the one before it (0 at the start of a text), and its text's number."""
+    words, bounds = word_hashes(texts)
+    words = words >> np.uint64(32)
+    before = np.concatenate([np.zeros(1, np.uint64), words])[: len(words)]
+    before[bounds[:-1][np.diff(bounds) > 0]] = 0
+    return before << np.uint64(32) | words, np.repeat(np.arange(len(texts)), np.diff(bounds))
 
 
-def count_grams(docs: DataFrame) -> DataFrame:
-    """How often each n-gram (column gram) occurs in the texts of each language; docs has lang and text."""
+def word_facts(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words of distinct pairs, and for each: the times it stands before a word; the pairs it begins that
+    occur once, twice and more often; the pairs it ends."""
+    first, last = pairs >> np.uint64(32), pairs & np.uint64(2**32 - 1)
+    words, at = np.unique(np.concatenate([first, last]), return_inverse=True)
+    begins, ends = at[: len(pairs)], at[len(pairs) :]
+    facts = [np.bincount(begins, counts, len(words))]
+    facts += [np.bincount(begins[np.minimum(counts, 3) == k], minlength=len(words)) for k in (1, 2, 3)]
+    return words, np.stack([*facts, np.bincount(ends, minlength=len(words))]).astype(np.int64)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for language, numbers in _blocks(texts, batch.column("lang").to_pylist()):
-                parts = totals.setdefault(language, [])
-                parts.append(np.unique(_grams([texts[i] for i in numbers])[0], return_counts=True))
-                if len(parts) > 16:
-                    parts[:] = [_merged(parts)]
-        for language, parts in totals.items():
-            grams, n = _merged(parts)
-            yield pa.RecordBatch.from_arrays([pa.array([language] * len(grams)), pa.array(grams.astype(np.int64)), pa.array(n)], ["lang", "gram", "n"])
 
-    rows = docs.select("lang", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    return rows.mapInArrow(run, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+def log_probabilities(pairs: np.ndarray, counts: np.ndarray, words: np.ndarray, facts: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Log probability of the second word of each distinct pair after the first.
+
+    words (sorted) and facts are as in word_facts, over all texts. times has the number of distinct pairs
+    that occur once to four times, from which the three discounts follow, and of all distinct pairs.
+    """
+    y = times[0] / max(times[0] + 2 * times[1], 1)
+    discounts = np.array([0.0] + [min(max(k - (k + 1) * y * times[k] / times[k - 1], 0.1), k - 0.1) if times[k - 1] else 0.5 for k in (1, 2, 3)])
+    before, word = np.searchsorted(words, pairs >> np.uint64(32)), np.searchsorted(words, pairs & np.uint64(2**32 - 1))
+    left_over = discounts[1:] @ facts[1:4][:, before]
+    return np.log((counts - discounts[np.minimum(counts, 3)] + left_over * facts[4][word] / times[4]) / facts[0][before])
+
 
+_PART = "lang string, part int, source int, size long, body binary"
+_PART_ARROW = pa.schema([("lang", pa.string()), ("part", pa.int32()), ("source", pa.int32()), ("size", pa.int64()), ("body", pa.binary())])
 
-@dataclass
-class Level:
-    """N-grams of one length, sorted, with their log probability; and contexts with their log back-off weight."""
 
-    grams: np.ndarray
-    log_p: np.ndarray
-    contexts: np.ndarray
-    log_backoff: np.ndarray
+def _parts(rows: list[tuple[str, int, int, list[np.ndarray]]]) -> pa.Table:
+    packed = []
+    for lang, part, source, arrays in rows:
+        plain = pickle.dumps([np.ascontiguousarray(a) for a in arrays], protocol=5)
+        packed.append({"lang": lang, "part": part, "source": source, "size": len(plain), "body": pa.compress(plain, codec="zstd", asbytes=True)})
+    return pa.Table.from_pylist(packed, _PART_ARROW)
 
 
-def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return at, table[at] == keys
+def _read(table: pa.Table) -> Iterator[tuple[int, list[np.ndarray]]]:
+    for source, size, body in zip(*(table.column(c).to_pylist() for c in ("source", "size", "body")), strict=True):
+        yield source, pickle.loads(pa.decompress(body, decompressed_size=size, codec="zstd", asbytes=True))
 
 
-def kneser_ney(grams: np.ndarray, counts: np.ndarray) -> list[Level]:
-    """Modified Kneser-Ney levels from the longest n-grams to single characters.
+def word_surprise(docs: DataFrame) -> DataFrame:
+    """Mean negative log probability of the words of each text that has any.
 
-    Shorter n-grams count the distinct characters seen before them. Each level has its own three discounts,
-    from its numbers of n-grams seen once to four times.
+    docs has key, lang and text (bytes), the result key and surprise.
     """
-    order = np.argsort(grams)
-    levels = [(grams[order].astype(np.uint32), counts[order].astype(np.float64))]
-    for n in range(ORDER - 1, 0, -1):
-        levels.append(tuple(np.unique(levels[-1][0] & np.uint32((1 << (BITS * n)) - 1), return_counts=True)))
-    done: list[Level] = []
-    for n, (keys, seen) in enumerate(reversed(levels), 1):
-        times = [float((seen == k).sum()) for k in (1, 2, 3, 4)]
-        y = times[0] / max(times[0] + 2 * times[1], 1)
-        discounts = np.array([0.0] + [min(max(k - (k + 1) * y * times[k] / times[k - 1], 0.1), k - 0.1) if times[k - 1] else 0.5 for k in (1, 2, 3)])
-        cut = discounts[np.minimum(seen, 3).astype(int)]
-        contexts, back = np.unique(keys >> np.uint32(BITS), return_inverse=True)
-        total = np.bincount(back, seen)
-        backoff = np.bincount(back, cut) / total
-        if done:
-            lower = done[-1]
-            shorter = np.exp(lower.log_p[_find(lower.grams, keys & np.uint32((1 << (BITS * (n - 1))) - 1))[0]])
-        else:
-            shorter = 1 / 2**BITS
-        p = (seen - cut) / total[back] + backoff[back] * shorter
-        done.append(Level(keys, np.log(p).astype(np.float32), contexts, np.log(backoff).astype(np.float32)))
-    return done[::-1]
-
-
-def log_probabilities(model: list[Level], grams: np.ndarray) -> np.ndarray:
-    """Log probability of the last character of each n-gram, backing off where the model has not seen it."""
-    result = np.zeros(len(grams), np.float32)
-    left = np.arange(len(grams))
-    for shorter, level in zip(range(ORDER - 1, -1, -1), model, strict=True):
-        at, known = _find(level.grams, grams)
-        result[left[known]] += level.log_p[at[known]]
-        left, grams = left[~known], grams[~known]
-        if not len(left):
-            return result
-        at, known = _find(level.contexts, grams >> np.uint32(BITS))
-        result[left[known]] += level.log_backoff[at[known]]
-        grams = grams & np.uint32((1 << (BITS * shorter)) - 1)
-    result[left] -= BITS * np.log(2)
-    return result
+    n_bytes = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    n_parts = 1 + n_bytes // RANGE_BYTES
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+        sizes: dict[str, int] = {}
+
+        def send(lang: str) -> Iterator[pa.RecordBatch]:
+            held = waiting.pop(lang)
+            pairs, keys = (np.concatenate(x) for x in zip(*held, strict=True))
+            part = mix(pairs) % np.uint64(n_parts)
+            order = np.lexsort((pairs, part))
+            pairs, keys, cuts = pairs[order], keys[order], np.searchsorted(part[order], np.arange(n_parts + 1, dtype=np.uint64))
+            for k, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)):
+                if b > a:
+                    own, at = np.unique(keys[a:b], return_inverse=True)
+                    arrays = [(pairs[a:b] >> np.uint64(32)).astype(np.uint32), pairs[a:b].astype(np.uint32), own, at.astype(np.uint16 if len(own) < 2**16 else np.uint32)]
+                    yield from _parts([(lang, k, 0, arrays)]).to_batches()
+
+        for batch in batches:
+            texts, keys = batch.column("text").to_pylist(), batch.column("key").to_numpy()
+            for lang, numbers in _blocks(texts, batch.column("lang").to_pylist()):
+                pairs, text = word_pairs([texts[i] for i in numbers])
+                waiting.setdefault(lang, []).append((pairs, keys[numbers][text]))
+                sizes[lang] = sizes.get(lang, 0) + sum(len(texts[i]) for i in numbers)
+                if sizes[lang] > SPLIT_BYTES:
+                    yield from send(lang)
+                    sizes[lang] = 0
+        for lang in list(waiting):
+            yield from send(lang)
+
+    def joined(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        held = [(first.astype(np.uint64) << np.uint64(32) | last, own[at]) for _, (first, last, own, at) in _read(table)]
+        pairs, keys = zip(*held, strict=True)
+        return np.concatenate(pairs), np.concatenate(keys)
+
+    def ask(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        lang, part = (k.as_py() for k in key)
+        pairs, counts = np.unique(joined(table)[0], return_counts=True)
+        words, facts = word_facts(pairs, counts)
+        times = np.array([*((counts == k).sum() for k in (1, 2, 3, 4)), len(counts)])
+        owner = words % np.uint64(n_parts)
+        asked = [(lang, k, part, [words[owner == k].astype(np.uint32), facts[:, owner == k].astype(np.uint32)]) for k in range(n_parts)]
+        # The numbers of pairs by times are summed as those of one more word, in a part of its own.
+        return _parts([*asked, (lang, -1, part, [np.zeros(1, np.uint32), times[:, None]])])
+
+    def answer(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        lang, part = (k.as_py() for k in key)
+        sources, held = zip(*_read(table), strict=True)
+        words, at = np.unique(np.concatenate([w for w, _ in held]), return_inverse=True)
+        facts = np.stack([np.bincount(at, row, len(words)) for row in np.concatenate([f for _, f in held], axis=1)]).astype(np.int64)
+        ends = np.cumsum([len(w) for w, _ in held])
+        return _parts([(lang, source, part, [w, facts[:, at[end - len(w) : end]]]) for source, (w, _), end in zip(sources, held, ends.tolist(), strict=True)])
+
+    def score(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
+        known = dict(_read(answers))
+        times = known.pop(-1)[1][:, 0]
+        words, facts = np.concatenate([w for w, _ in known.values()]).astype(np.uint64), np.concatenate([f for _, f in known.values()], axis=1)
+        order = np.argsort(words)
+        pairs, keys = joined(table)
+        pairs, at, counts = np.unique(pairs, return_inverse=True, return_counts=True)
+        logs = log_probabilities(pairs, counts, words[order], facts[:, order], times)
+        own, text = np.unique(keys, return_inverse=True)
+        return pa.table({"key": own, "total": np.bincount(text, logs[at]), "n": np.bincount(text)})
+
+    pairs = docs.mapInArrow(split, _PART)
+    answers = pairs.groupBy("lang", "part").applyInArrow(ask, _PART).groupBy("lang", "part").applyInArrow(answer, _PART)
+    sums = pairs.groupBy("lang", "part").cogroup(answers.groupBy("lang", "part")).applyInArrow(score, "key long, total double, n long")
+    # Repeated rows share a key; their sums and numbers of words grow alike.
+    return sums.groupBy("key").agg((-F.sum("total") / F.sum("n")).alias("surprise"))
 
 
 def text_counts(text: bytes, n_words: int, windows: np.ndarray) -> tuple[int, int, int, int]:
@@ -185,34 +196,29 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 def judge_quality(docs: DataFrame, band: float = BAND) -> DataFrame:
     """Replace the text column of docs (which has lang and text) by counts, log_perplexity and verdicts.
 
-    base_failed: fewer than 50 words, or more than half of the words in three-word windows that the text
+    log_perplexity is that of the word model, a byte of text. base_failed: fewer than 50 words, or more than half of the words in three-word windows that the text
     repeats. kept: the base rules hold and log_perplexity lies in the language's band, the median of the
     texts that pass the base rules plus or minus ``band`` standard deviations, each side with its own, taken
     from its quartile. A null language is a language of its own; null texts count as empty and fail.
     Other columns are passed on; ones with added names are replaced.
     """
-    counted = count_grams(docs).toPandas()
-    models = {lang: kneser_ney(own["gram"].to_numpy(), own["n"].to_numpy()) for lang, own in counted.groupby("lang")}
-    shared = docs.sparkSession.sparkContext.broadcast(models)
 
-    def score(batch: pa.RecordBatch) -> dict[str, object]:
+    def count(batch: pa.RecordBatch) -> dict[str, object]:
         texts = batch.column("_text").to_pylist()
-        perplexity = np.zeros(len(texts))
-        for language, numbers in _blocks(texts, batch.column("_lang").to_pylist()):
-            grams, ends = _grams([texts[i] for i in numbers])
-            if len(grams):
-                sums = np.concatenate([[0.0], np.cumsum(log_probabilities(shared.value[language], grams), dtype=np.float64)])
-                starts = np.concatenate([[0], ends[:-1]])
-                perplexity[numbers] = -(sums[ends] - sums[starts]) / np.maximum(ends - starts, 1)
         n_words = np.diff(word_hashes(texts)[1])
         counts = [text_counts(t, n, w) for t, n, w in zip(texts, n_words.tolist(), shingles(texts, 3), strict=True)]
         columns = np.array(counts, np.int64).reshape(-1, 4).T
-        return {"row": batch.column("row"), "_lang": batch.column("_lang"), "n_words": n_words, **dict(zip(COUNTS[1:], columns, strict=True)), "log_perplexity": perplexity}
+        return {"row": batch.column("row"), "_lang": batch.column("_lang"), "_key": batch.column("_key"), "_bytes": [len(t) for t in texts], "n_words": n_words, **dict(zip(COUNTS[1:], columns, strict=True))}
 
     added = {*COUNTS, "log_perplexity", "base_failed", "kept", "text"}
     rows = docs.select(F.struct(*[c for c in docs.columns if c.lower() not in added]).alias("row"), F.col("lang").alias("_lang"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("_text"))
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, _lang string, {', '.join(c + ' long' for c in COUNTS)}, log_perplexity double"
-    scored = saved(map_batches(rows, schema, score).withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))))
+    rows = rows.withColumn("_key", F.xxhash64("row", "_text"))
+    schema = f"row {rows.schema['row'].dataType.simpleString()}, _lang string, _key long, _bytes long, {', '.join(c + ' long' for c in COUNTS)}"
+    surprise = word_surprise(rows.select(F.col("_key").alias("key"), F.col("_lang").alias("lang"), F.col("_text").alias("text")))
+    counted = map_batches(rows, schema, count).join(surprise.withColumnRenamed("key", "_key"), "_key", "left")
+    # By byte, so that a language's long and short words weigh by their length.
+    counted = counted.withColumn("log_perplexity", F.coalesce(F.col("surprise") * F.col("n_words") / F.col("_bytes"), F.lit(0.0)))
+    scored = saved(counted.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))))
     quartiles = F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000)
     bands = scored.where("not base_failed").groupBy(F.col("_lang").alias("_of")).agg(quartiles.alias("q"))
     low, middle, high = (F.col("q")[k] for k in range(3))
