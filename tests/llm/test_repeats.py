@@ -45,3 +45,13 @@ def test_long_texts_are_parsed_alike_in_slices(monkeypatch):
 
 def test_no_rows(no_docs):
     assert remove_repeats(no_docs).count() == 0
+
+
+def test_long_passages_have_long_phrases(spark):
+    draw = np.random.default_rng(8)
+    made = lambda n: draw.integers(97, 123, n, dtype=np.uint8).tobytes().decode()
+    shared = made(9000)
+    texts = [made(3000) + shared + made(2000), made(500) + shared, made(9000), made(700) + shared[:3999], made(40) + shared[2000:6000]]
+    got = remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4000).collect()
+    want = dict(enumerate(plain_rest([t.encode() for t in texts], 4000)))
+    assert {r["doc_id"]: ([tuple(x) for x in r["removed"]], bytes(r["kept"])) for r in got} == want

@@ -121,11 +121,12 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def _unpack(marks: pa.Scalar) -> tuple[np.ndarray, ...]:
+def _unpack(marks: pa.Scalar, size_bits: int) -> tuple[np.ndarray, ...]:
     """Start and end of marked phrases; whether their continuation is repeated, whether they stand for it, and
     whether the places that share their next bytes have different surroundings."""
     packed = np.array(marks.values, np.int64) if marks.is_valid else np.zeros(0, np.int64)
-    return packed >> 13, (packed >> 13) + ((packed >> 3) & 1023), (packed & 2) > 0, (packed & 1) > 0, (packed & 4) > 0
+    start = packed >> (size_bits + 3)
+    return start, start + ((packed >> 3) & ((1 << size_bits) - 1)), (packed & 2) > 0, (packed & 1) > 0, (packed & 4) > 0
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> DataFrame:
@@ -140,6 +141,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> Da
     if length < LEAST:
         raise ValueError(f"length must be at least {LEAST}, not {length}")
     width = neighbourhood(length)
+    # No phrase is as long as twice the length searched for.
+    size_bits = max(10, (2 * length).bit_length())
     body = F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("body")
     others = F.struct(*[c for c in docs.columns if c.lower() not in (text.lower(), "n_bytes", "removed", "kept")])
     # Repeated rows share a key and their marks; they count as several texts because each is parsed.
@@ -149,7 +152,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> Da
         for batch in batches:
             keys = batch.column("key").to_numpy()
             for owner, start, size, near, rest, around in phrases(batch.column("body").to_pylist(), length):
-                columns = [near.view(np.int64), rest.view(np.int64), (around >> np.uint64(32)).astype(np.int32), keys[owner], start << 10 | size]
+                columns = [near.view(np.int64), rest.view(np.int64), (around >> np.uint64(32)).astype(np.int32), keys[owner], start << size_bits | size]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["near", "rest", "around", "key", "at"])
 
     parsed = docs.select(key, body).mapInArrow(parse, "near long, rest long, around int, key long, at long")
@@ -168,7 +171,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> Da
     def look_inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text, marked in zip(batch.column("key").to_pylist(), batch.column("body").to_pylist(), batch.column("marks"), strict=True):
-                start, end, known, stands, differ = _unpack(marked)
+                start, end, known, stands, differ = _unpack(marked, size_bits)
                 places = len(text) - length + 1
                 # No repeated passage has a phrase start there whose next bytes stand only once.
                 once = np.setdiff1d(end, start)
@@ -194,7 +197,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> Da
     def cut(batch: pa.RecordBatch) -> dict[str, object]:
         removed, kept = [], []
         for text, marked, edge in zip(batch.column("body").to_pylist(), batch.column("marks"), batch.column("edges"), strict=True):
-            start, end, known, *_ = _unpack(marked)
+            start, end, known, *_ = _unpack(marked, size_bits)
             last = max(len(text) - length + 1, 0)
             start, end = start[known], np.minimum(end[known], last)
             extra = np.array(edge.values, np.int64) if edge.is_valid else np.zeros(0, np.int64)
