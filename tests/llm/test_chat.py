@@ -43,3 +43,10 @@ def test_parts_become_placeholders_in_order(spark):
     assert got["attachment_tokens"] == 616
     assert [got["formatted"][s["offset"] : s["offset"] + s["length"]] for s in got["loss_spans"]] == ["", "<|document|>"]
     assert format_conversations(rows.limit(0)).count() == 0
+
+
+def test_long_type_names_stay_whole(spark):
+    name = "x" * 1500 + "y"  # made up; real names are short
+    part = "array<struct<type:string,text:string,ref:string,tokens:int>>"
+    rows = spark.createDataFrame([(1, 0, "user", [(name, None, "a", 1)])], f"conv_id int, turn int, role string, parts {part}")
+    assert f"<|{name}|>" in format_conversations(rows).first()["formatted"]

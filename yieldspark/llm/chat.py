@@ -59,7 +59,7 @@ def format_conversations(messages: DataFrame, learn: tuple[str, ...] = ("assista
         F.arrays_zip(shown.alias("shown"), F.transform(parts, is_text).alias("plain")),
         F.struct(F.lit("").alias("done"), F.lit("").alias("open")),
         lambda a, p: F.when(p["plain"], F.struct(a["done"].alias("done"), F.concat(a["open"], p["shown"]).alias("open"))).otherwise(
-            F.struct(F.concat(a["done"], escape(a["open"]), F.lit("<|"), _role_code(F.substring(p["shown"], 2, 1000)), F.lit("|>")).alias("done"), F.lit("").alias("open"))
+            F.struct(F.concat(a["done"], escape(a["open"]), F.lit("<|"), _role_code(p["shown"].substr(F.lit(2), F.length(p["shown"]))), F.lit("|>")).alias("done"), F.lit("").alias("open"))
         ),
         lambda a: F.concat(a["done"], escape(a["open"])),
     )
