@@ -1,7 +1,8 @@
+import hashlib
 import random
 import re
 
-from yieldspark.llm.personal import KINDS, find_personal_data, luhn, pattern_spans
+from yieldspark.llm.personal import KINDS, document_personal_data, find_personal_data, luhn, pattern_spans
 
 SCHEMA = "doc_id long, text string, spans int, kind string"
 PATTERNS = {
@@ -85,3 +86,15 @@ def test_finds_other_forms_and_leaves_the_rest(spark):
 
 def test_no_rows(spark):
     assert find_personal_data(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_all_documents(spark, sf0001):
+    texts = dict(spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect())
+    got = document_personal_data(spark, sf0001).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        spans = plain_spans(texts[r["doc_id"]] or "")
+        assert [r[f"n_{k}"] for k in KINDS] == [sum(s[0] == k for s in spans) for k in KINDS]
+        text = ",".join(f"{k}:{a}:{b}" for k, a, b in spans)
+        assert r["base_sha256"] == hashlib.sha256(text.encode()).hexdigest()
+        assert set(text.split(",")) - {""} <= set(r["spans"].split(","))

@@ -263,5 +263,5 @@ def listed(spans: str) -> Column:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: pattern matches of each kind, their digest, and all spans."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    counts = [F.size(F.filter("matches", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
-    return find_personal_data(docs).select("doc_id", *counts, F.sha2(listed("matches"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    count = lambda kind: F.size(F.filter("matches", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return find_personal_data(docs).select("doc_id", *map(count, KINDS), F.sha2(listed("matches"), 256).alias("base_sha256"), listed("spans").alias("spans"))
