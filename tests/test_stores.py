@@ -46,13 +46,37 @@ def test_only_a_missing_table_reads_as_empty(spark, tmp_path):
 
 
 def test_archive_members_belong_to_the_day_of_their_archive(spark):
-    paths = {
-        "file:/land/20260203/u1/result.csv": "20260203",
-        "file:/land/late.zip": "undated",
-        "file:/land/late.zip/20260203/u1/result.csv": "undated",
-        "file:/land/20260204_x.tar.gz": "20260204",
-        "file:/land/20260204_x.tar.gz/20260203/u1/detail.log": "20260204",
-        "file:/land/u1/result.csv": "undated",
-    }
-    rows = spark.createDataFrame([(p,) for p in paths], "path string").select("path", incremental.day_key().alias("day"))
-    assert {r["path"]: r["day"] for r in rows.collect()} == paths
+    groups = [
+        ["file:/land/20260203/u1/result.csv"],
+        ["file:/land/late.zip", "file:/land/late.zip/20260203/u1/result.csv", "file:/land/late.zip/u2/detail.log"],
+        ["file:/land/20260204_x.tar.gz", "file:/land/20260204_x.tar.gz/20260203/u1/detail.log"],
+        ["file:/land/u1/result.csv", "file:/land/u1/detail.log"],
+    ]
+    rows = spark.createDataFrame([(p,) for g in groups for p in g], "path string").select("path", incremental.day_key().alias("day"))
+    days = {r["path"]: r["day"] for r in rows.collect()}
+    keys = [{days[p] for p in g} for g in groups]
+    assert all(len(k) == 1 for k in keys)
+    dated, late, packed, loose = [k.pop() for k in keys]
+    assert (dated, packed) == ("20260203", "20260204")
+    assert late.startswith("undated-") and loose.startswith("undated-")
+
+
+def test_lost_file_run_is_loaded_again_and_stored(spark, tmp_path):
+    store = str(tmp_path / "runs")
+    rows = measurements(spark, [("f1", "a"), ("f1", "b"), ("r1", "c")])
+    runs.save_runs(rows, store, ["f1", "r1"])
+    catalog = spark.createDataFrame(
+        [("f1", "files", "land", 1, 2), ("f2", "files", "land", 3, 4), ("r1", "db", None, None, None), ("r2", "db", None, None, None)],
+        "run_id string, data_source string, path string, date_from int, date_to int",
+    )
+    asked = []
+
+    def load(*source):
+        asked.append(source)
+        return measurements(spark, [("", "again"), ("", "again")]).drop("run_id")
+
+    for second in ("source", "snapshot"):
+        found, origins = runs.reload_runs(spark, store, catalog, load)
+        assert {r["run_id"]: r["loaded_from"] for r in origins.collect()} == {"f1": "snapshot", "f2": second, "r1": "snapshot", "r2": "none"}
+        assert sorted((r["run_id"], r["test_name"]) for r in found.collect()) == [("f1", "a"), ("f1", "b"), ("f2", "again"), ("f2", "again"), ("r1", "c")]
+    assert asked == [("land", 3, 4)]

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from yieldspark.functions.numbers import shortest_decimal
 from yieldspark.schema import NOK, UNIT_KEY, unit_key_text
 
 LIST_ROWS = 500
@@ -37,9 +38,9 @@ def list_units(units: DataFrame, bucket: str = "nok", k: int = LIST_ROWS) -> Dat
 
 
 def error_text() -> F.Column:
-    return F.when(
-        F.col("error_desc").isNotNull(), F.concat_ws(" - ", F.col("value_raw"), F.col("error_desc"))
-    ).otherwise(F.col("value_raw"))
+    """The value and its error description; a numeric cell has no raw text and is given as a number."""
+    value = F.coalesce(F.col("value_raw"), shortest_decimal("value"))
+    return F.when(F.col("error_desc").isNotNull(), F.concat_ws(" - ", value, "error_desc")).otherwise(F.col("value_raw"))
 
 
 def list_failures(judged: DataFrame, test_name: str, k: int = LIST_ROWS) -> DataFrame:

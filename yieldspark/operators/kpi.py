@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yieldspark.functions.times import parse_time
 from yieldspark.schema import NOK, OK, UNIT_KEY
 
 HEALTHY_MIN = 95.0
@@ -145,3 +146,27 @@ def status_summary(judged: DataFrame) -> DataFrame:
         .groupBy("station", "test_name", "status")
         .agg(F.count("*").alias("n"))
     )
+
+
+def first_pass_yield(units: DataFrame) -> DataFrame:
+    """First-pass and final yield per source and week, each device counted once.
+
+    A device is a serial within a source, without spaces at its ends. Its attempts are its distinct test times; an attempt
+    fails if any unit tested at that time fails. Devices count in the week (from Monday) of their first attempt. Units
+    without a serial or test time are left out.
+    """
+    serial, first = F.trim("sn"), F.min("raw_date")
+    attempts = units.where((serial != "") & F.col("raw_date").isNotNull()).groupBy("source", serial.alias("sn"), "raw_date").agg(F.max((F.col("status") == NOK).cast("int")).alias("bad"))
+    devices = attempts.groupBy("source", "sn").agg(
+        F.date_trunc("week", parse_time(first)).cast("date").alias("week"),
+        (F.min_by("bad", "raw_date") == 0).alias("first_ok"),
+        (F.max_by("bad", "raw_date") == 0).alias("final_ok"),
+        F.count("*").alias("attempts"),
+    )
+    share = lambda c: F.lit(100.0) * F.col(c) / F.col("devices")
+    return devices.groupBy("source", "week").agg(
+        F.count("*").alias("devices"),
+        F.count_if("first_ok").cast("bigint").alias("first_pass_ok"),
+        F.count_if("final_ok").cast("bigint").alias("final_ok"),
+        F.count_if(F.col("attempts") > 1).cast("bigint").alias("retested"),
+    ).withColumn("first_pass_pct", share("first_pass_ok")).withColumn("final_pct", share("final_ok"))

@@ -238,20 +238,36 @@ def all_tests(measurements: DataFrame) -> DataFrame:
 def exact_quantiles(values: DataFrame, group: str, probs: list[float]) -> DataFrame:
     """Exact linearly interpolated quantiles per group, without holding a group in memory.
 
-    Values are sorted by (group, value) with a range-partitioned sort, each row's rank within its
-    group is derived from per-partition counts, and only the rows at the needed ranks are kept.
-    Quantile p sits at 0-based position (n - 1) * p, interpolating between its neighbours.
+    Repeats of a value are counted first, so a value that fills most rows is one row afterwards. Running counts over
+    the distinct values then show which value stands at each position. Quantile p sits at 0-based position (n - 1) * p,
+    interpolating between its neighbours.
     """
-    ranked = sequence_index(values, [group], ["value"], "rank")
-    counts = values.groupBy(group).agg(F.count("*").alias("n"))
-    ranked = ranked.join(counts.withColumnRenamed(group, "__grp"), F.col(group) == F.col("__grp")).drop("__grp")
+    counted = running_counts(values.groupBy(group, "value").agg(F.count("*").alias("n")), group, "value", "n")
+    totals = counted.groupBy(F.col(group).alias("__grp")).agg(F.max("until").alias("total"))
+    counted = counted.join(totals, F.col(group) == F.col("__grp")).drop("__grp")
     picked = []
     for i, p in enumerate(probs):
-        pos = (F.col("n") - 1) * F.lit(p)
-        low = F.max(F.when(F.col("rank") == F.floor(pos), F.col("value")))
-        high = F.max(F.when(F.col("rank") == F.ceil(pos), F.col("value")))
+        pos = (F.col("total") - 1) * F.lit(p)
+        at = lambda place: F.max(F.when((place >= F.col("until") - F.col("n")) & (place < F.col("until")), F.col("value")))
+        low, high = at(F.floor(pos)), at(F.ceil(pos))
         picked.append((low + (high - low) * F.first(pos - F.floor(pos))).alias(f"q{i}"))
-    return counts.join(ranked.groupBy(group).agg(*picked), group, "left")
+    return counted.groupBy(group).agg(F.first("total").alias("n"), *picked)
+
+
+def running_counts(counts: DataFrame, group: str, order: str, n: str) -> DataFrame:
+    """Add ``until``: the sum of n over a group's rows up to this one, in ascending order.
+
+    Rows are dealt by ranges of (group, order), and each range starts from the sum of those before it, so no
+    task holds a whole group. They are written to the checkpoint folder, since a second deal may cut other ranges.
+    """
+    ensure_checkpoint_dir(counts.sparkSession)
+    dealt = counts.repartitionByRange(group, order).withColumn("__part", F.spark_partition_id()).checkpoint()
+    before = Window.partitionBy(group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy(group, "__part").agg(F.sum(n).alias("__sum"))
+    starts = starts.withColumn("__start", F.coalesce(F.sum("__sum").over(before), F.lit(0))).drop("__sum")
+    within = Window.partitionBy(group, "__part").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = dealt.withColumn("until", F.sum(n).over(within)).join(starts, [group, "__part"])
+    return summed.withColumn("until", F.col("until") + F.col("__start")).drop("__part", "__start")
 
 
 def sequence_index(df: DataFrame, group_cols: list[str], order_cols: list, out: str = "idx") -> DataFrame:

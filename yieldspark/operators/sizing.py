@@ -11,12 +11,12 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Cache a derived lookup table, count it, and mark it for broadcast when it is small enough.
+    """Compute a lookup table of up to ``max_rows`` rows once and mark it for broadcast.
 
-    Beyond ``max_rows`` the table is returned unmarked, so the join falls back to a shuffle join.
-    The cache keeps the count and the join from computing the table twice; lost blocks are
-    recomputed from lineage.
+    No more than ``max_rows`` + 1 rows are fetched. A larger table is returned as it is, so the join
+    falls back to a shuffle join.
     """
-    cached = df.persist()
-    n = cached.limit(max_rows + 1).count()
-    return F.broadcast(cached) if n <= max_rows else cached
+    rows = df.limit(max_rows + 1).toArrow()
+    if rows.num_rows > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))

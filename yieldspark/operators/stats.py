@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldspark.functions.numbers import is_finite
@@ -128,3 +128,24 @@ def trend(judged: DataFrame, test_name: str) -> DataFrame:
     )
     seq = sequence_index(rows, ["__g"], ["ts", "sn", "station", "source", "operation", "value"])
     return seq.select(F.col("idx").cast("int").alias("idx"), "ts", "value", "station", "sn", "status", "lo", "hi")
+
+
+def reference_unit_drift(measurements: DataFrame, serial: str) -> DataFrame:
+    """Weekly control chart of one device that every station tests again and again.
+
+    One row per test, station and week (from Monday) with its mean and that of the whole line. The control limits are three
+    standard errors of a group of that size, so small groups may stray further. Tests with one value, or only equal ones, are
+    always in control. The rows are read once: the line's figures follow from the groups' counts, means and variances.
+    """
+    rows = measurements.where((F.trim("sn") == serial) & F.col("test_name").isNotNull() & F.col("station").isNotNull() & F.col("ts").isNotNull() & is_finite("value"))
+    groups = rows.groupBy("test_name", "station", F.date_trunc("week", "ts").cast("date").alias("week")).agg(
+        F.count("*").alias("n_values"), F.avg("value").alias("mean"), F.var_pop("value").alias("var"), F.min("value").alias("low"), F.max("value").alias("high"),
+    )
+    test = Window.partitionBy("test_name")
+    n = F.sum("n_values").over(test)
+    groups = groups.withColumn("n", n).withColumn("line_mean", F.sum(F.col("mean") * F.col("n_values")).over(test) / n)
+    spread = F.sum(F.col("n_values") * (F.col("var") + (F.col("mean") - F.col("line_mean")) ** 2)).over(test)
+    groups = groups.withColumn("line_sd", F.when(F.col("n") > 1, F.sqrt(spread / (F.col("n") - 1))))
+    varies = F.min("low").over(test) < F.max("high").over(test)
+    far = F.abs(F.col("mean") - F.col("line_mean")) > 3 * F.col("line_sd") / F.sqrt("n_values")
+    return groups.select("test_name", "station", "week", "n_values", "mean", "line_mean", F.when(varies, F.col("line_sd")).when(F.col("n") > 1, 0.0).alias("line_sd"), (varies & F.coalesce(far, F.lit(False))).alias("out_of_control"))

@@ -16,8 +16,9 @@ from yieldspark.operators import stats
 from yieldspark.operators import status as st
 from yieldspark.plans import exports as ex
 from yieldspark.plans.site import Site
-from yieldspark.schema import MEASUREMENT_COLUMNS, unit_key_text
+from yieldspark.schema import MEASUREMENT_COLUMNS, conform, unit_key_text
 from yieldspark.sources import database as db
+from yieldspark.streaming.live import follow_failures
 
 
 def read_test_db(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,6 +79,26 @@ def yield_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpi.yield_kpi(kpi.unit_status(Site(spark, tables_dir).judged))
 
 
+def first_pass_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-pass and final yield per source and week, each device counted once however often it was tested."""
+    return kpi.first_pass_yield(kpi.unit_status(Site(spark, tables_dir).judged))
+
+
+def reference_unit_drift(spark: SparkSession, tables_dir: str, serial: str = "500000000000001") -> DataFrame:
+    """Weekly control chart of the reference unit: which station measures a test differently from the line."""
+    return stats.reference_unit_drift(Site(spark, tables_dir).measurements, serial)
+
+
+def follow_station_failures(spark: SparkSession, tables_dir: str, results: DataFrame, state_dir: str) -> DataFrame:
+    """Failure counts per station and hour of a stream of final-test results, judged with the site's limits."""
+    site = Site(spark, tables_dir)
+
+    def judge(rows: DataFrame) -> DataFrame:
+        return site.judge(conform(db.join_station_tables(db.union_station_tables({"final_results": rows}), site.table("testers"))))
+
+    return follow_failures(results, judge, state_dir)
+
+
 def failure_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failing measurement rows per test, most first."""
     return kpi.failure_pareto(Site(spark, tables_dir).judged)

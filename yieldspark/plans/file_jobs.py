@@ -79,6 +79,22 @@ def load_files(files: DataFrame, date_from: int | None = None, date_to: int | No
     return rows, rejects
 
 
+def all_file_rows(files: DataFrame) -> DataFrame:
+    """Rows of every result CSV and detail log, archive members included, without choosing one CSV per folder."""
+    expanded, _ = with_archive_members(files)
+    csv_rows, _ = fl.ingest_csv(expanded)
+    return csv_rows.withColumn("format", F.lit("csv")).unionByName(fl.ingest_logs(fl.detail_logs(expanded)), allowMissingColumns=True)
+
+
+def load_days(files: DataFrame, date_from: int | None, date_to: int | None) -> DataFrame:
+    """Measurements of the files, archive members included, whose folder date lies in the inclusive range or is missing."""
+    expanded, _ = with_archive_members(files)
+    day = fl.path_day()
+    inside = day.between(date_from or 0, date_to or 99_999_999)
+    rows, _ = file_measurements(expanded.where(day.isNull() | inside))
+    return rows.select(*MEASUREMENT_COLUMNS)
+
+
 # ---------------------------------------------------------------- registered jobs
 
 def scan_log_tree(spark: SparkSession, tables_dir: str) -> DataFrame:

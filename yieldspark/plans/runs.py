@@ -7,6 +7,9 @@ replaces only its own partition, and reading a run prunes to its partition.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,6 +75,26 @@ def snapshot_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def reload_runs(
+    spark: SparkSession, store: str, catalog: DataFrame, load: Callable[[str, int | None, int | None], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Open stored runs again: (rows with run_id, where each run came from).
+
+    ``catalog`` has run_id, data_source, path, date_from and date_to. A file run that has lost its snapshot is loaded again
+    from its path and days by ``load`` and stored as a new snapshot; a database run without one stays empty, as its login is
+    not stored. loaded_from is 'snapshot', 'source' or 'none'.
+    """
+    stored = {r["run_id"] for r in read_stored(spark, store, SNAPSHOT_SCHEMA).where("placeholder").select("run_id").collect()}
+    origins = []
+    for run in catalog.collect():
+        origin = "snapshot" if run["run_id"] in stored else "source" if run["data_source"] == "files" else "none"
+        if origin == "source":
+            rows = load(run["path"], run["date_from"], run["date_to"])
+            save_runs(rows.withColumn("run_id", F.lit(run["run_id"])), store, [run["run_id"]])
+        origins.append((run["run_id"], origin))
+    return read_runs(spark, store, [r for r, _ in origins]), spark.createDataFrame(origins, "run_id string, loaded_from string")
+
+
 def requested(spark: SparkSession, run_ids: list[str]) -> DataFrame:
     """The request as a table: (run_id, run_pos) in request order, first mention kept."""
     order = list(dict.fromkeys(run_ids))
@@ -79,27 +102,35 @@ def requested(spark: SparkSession, run_ids: list[str]) -> DataFrame:
 
 
 def merge_runs(
-    spark: SparkSession, store: str, catalog: DataFrame, run_ids: list[str]
+    spark: SparkSession, store: str, catalog: DataFrame, run_ids: list[str], reports: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Stack the requested runs' rows with their attributes and request position.
+    """Stack the requested runs' rows with their attributes and request position: (rows, report).
 
-    Returns (rows, skipped) where skipped lists requested runs that are missing from the
-    catalog or hold no rows, with the reason.
+    The report tells for each requested run whether it went in, with how many rows, or why not: 'missing' from the
+    catalog, 'unfinished' (the catalog has a status other than 'success') or 'empty'. It is also stored in a new folder under
+    ``reports``, if given. A merge that skips every run raises ``RunError``.
     """
     req = requested(spark, run_ids)
-    rows = read_runs(spark, store, run_ids)
-    # The request and catalog entries are bounded by the request list.
-    attrs = F.broadcast(catalog.join(req, "run_id"))
-    merged = rows.join(attrs, "run_id")
-    present = rows.select("run_id").distinct()
-    skipped = req.join(catalog.select("run_id", F.lit(True).alias("in_catalog")), "run_id", "left").join(
-        present.withColumn("has_rows", F.lit(True)), "run_id", "left"
-    ).where(F.col("has_rows").isNull()).select(
-        "run_id", "run_pos",
-        F.when(F.col("in_catalog").isNull(), F.lit("missing")).otherwise(F.lit("empty")).alias("reason"),
+    status = F.col("status") if "status" in catalog.columns else F.lit("success")
+    known = catalog.select("run_id", F.coalesce(status, F.lit("")).alias("state"))
+    counts = read_runs(spark, store, run_ids).groupBy("run_id").agg(F.count("*").alias("found"))
+    reason = (
+        F.when(F.col("state").isNull(), "missing").when(F.col("state") != "success", "unfinished").when(F.col("found").isNull(), "empty")
+    )
+    merged = reason.isNull()
+    report = req.join(known, "run_id", "left").join(counts, "run_id", "left").select(
+        "run_pos", "run_id", merged.alias("merged"), F.when(merged, F.col("found")).otherwise(0).cast("bigint").alias("n_rows"), reason.alias("reason")
     )
-    out = merged.select("run_id", "run_pos", *RUN_ATTRIBUTES[1:], *MEASUREMENT_COLUMNS)
-    return out, skipped
+    # One row for each requested run: computed once, for the check, the merge and the report.
+    report = spark.createDataFrame(report.toArrow(), report.schema)
+    if reports:
+        report.coalesce(1).write.parquet(f"{reports}/{uuid.uuid4().hex}")
+    taken = [r["run_id"] for r in report.where("merged").collect()]
+    if not taken:
+        raise RunError(f"none of the runs {', '.join(run_ids)} can be merged")
+    attributes = F.broadcast(catalog.join(req, "run_id").where(F.col("run_id").isin(taken)))
+    rows = read_runs(spark, store, taken).join(attributes, "run_id")
+    return rows.select("run_id", "run_pos", *RUN_ATTRIBUTES[1:], *MEASUREMENT_COLUMNS), report
 
 
 def select_merged(merged: DataFrame, tests: list[str] | None, stations: list[str] | None) -> DataFrame:
@@ -182,7 +213,13 @@ def run_summaries(
     rows: DataFrame, catalog: DataFrame, spec_entries: DataFrame, tester_table: DataFrame | None,
     metadata: DataFrame | None = None,
 ) -> DataFrame:
-    """One summary row per run with rows: yield, tests, stations, top failures and metadata."""
+    """One summary row per run: yield, tests, stations, top failures and metadata.
+
+    A run of the catalog without measurements raises ``RunError``.
+    """
+    empty = catalog.select("run_id").join(rows.select("run_id").distinct(), "run_id", "left_anti").collect()
+    if empty:
+        raise RunError(f"no measurements in {', '.join(sorted(r['run_id'] for r in empty))}")
     judged = st.evaluate_status(rows, spec_entries, tester_table)
     units = kpi.unit_status(judged, ["run_id"] + UNIT_KEY)
     y = kpi.yield_kpi(units, ["run_id"])

@@ -56,6 +56,8 @@ TEXT_KEY_VALUE = (
 TEXT_DATE = r"(\d{4}[-/]\d{2}[-/]\d{2}[\sT]\d{2}:\d{2}:\d{2}|\d{2}[-/]\d{2}[-/]\d{4}\s+\d{2}:\d{2}:\d{2})"
 TEXT_TRIPLE = r"([A-Za-z0-9_\-.]+)\s+([\d.\-eE]+)\s+([A-Za-z0-9_\-]+)"
 ARCHIVE_SUFFIX = r"(?i)\.(zip|tar|tar\.gz|tgz)$"
+# The archive of a member that is listed as <archive>/<member>.
+ARCHIVE_OF_MEMBER = r"(?i)^(.*?\.(?:zip|tar|tar\.gz|tgz))/"
 
 
 def base_name(path: Column | str = "path") -> Column:
@@ -68,8 +70,21 @@ def folder_of(path: Column | str = "path") -> Column:
     return F.regexp_extract(p, r"^(.*)/[^/]*$", 1)
 
 
+def listed_file(path: Column | str = "path") -> Column:
+    """The file of the landing area that a path belongs to: its archive, or itself outside archives."""
+    p = F.col(path) if isinstance(path, str) else path
+    return F.coalesce(F.nullif(F.regexp_extract(p, ARCHIVE_OF_MEMBER, 1), F.lit("")), p)
+
+
 # ---------------------------------------------------------------- listing and decoding
 
+def is_loadable(path: Column | str = "path") -> Column:
+    """Whether a load reads the file: result CSVs, detail logs and archives."""
+    p = F.col(path) if isinstance(path, str) else path
+    name = base_name(p)
+    return name.rlike(CSV_NAME) | (name == LOG_NAME) | p.rlike(ARCHIVE_SUFFIX)
+
+
 def scan_log_tree(files: DataFrame) -> DataFrame:
     """Result CSVs and detail logs of a listing, with their unit folder and kind."""
     name = base_name()
@@ -98,7 +113,8 @@ def decode_text(files: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- path attributes
 
 def _components(path: Column) -> Column:
-    return F.split(path, "/")
+    """Path components; those of an archive member leave out the archive's own path."""
+    return F.split(F.regexp_replace(path, ARCHIVE_OF_MEMBER, ""), "/")
 
 
 def path_station(path: Column | str = "path") -> Column:

@@ -7,8 +7,8 @@ over the measurement table's partition for that day. A folder's CSV and detail.l
 different batches and still give the same rows as a batch load; replaying a batch rewrites the
 same partitions with the same rows.
 
-Files that grow in place keep their path, so the stream does not see them again; ``new_files``
-compares a listing with a manifest of (path, length) to find those.
+Files that grow in place keep their path, so the stream does not see them again; ``landing`` loads
+in passes and compares each listing with its manifest of (path, length) to find those.
 """
 
 from __future__ import annotations
@@ -20,21 +20,21 @@ from yieldspark.session import read_stored
 from yieldspark.sources import files as fl
 
 LISTING_SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content binary, day string"
-UNDATED = "undated"
-ARCHIVE_OF_MEMBER = r"(?i)^(.*?\.(?:zip|tar|tar\.gz|tgz))/"
+# Undated files are kept in so many parts, by folder, so that a late one does not rebuild them all.
+UNDATED_PARTS = 64
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def day_key() -> F.Column:
-    """Partition key of a listed file: its folder (or archive name) date, else 'undated'.
+    """Partition key of a listed file: its folder (or archive name) date, else an 'undated' part.
 
     Rows from an archive member have the archive's key, whatever dates the member's own path holds, so that
     rebuilding a partition always finds all files whose rows it replaces.
     """
-    archive = F.regexp_extract("path", ARCHIVE_OF_MEMBER, 1)
-    listed = F.when(archive != "", archive).otherwise(F.col("path"))
+    listed = fl.listed_file()
     day = F.coalesce(fl.path_day(listed), F.nullif(fl.archive_day(listed), F.lit("")).cast("int"))
-    return F.coalesce(day.cast("string"), F.lit(UNDATED))
+    owner = F.when(listed.rlike(fl.ARCHIVE_SUFFIX), listed).otherwise(fl.folder_of(listed))
+    return F.coalesce(day.cast("string"), F.concat(F.lit("undated-"), F.pmod(F.xxhash64(owner), F.lit(UNDATED_PARTS)).cast("string")))
 
 
 def new_files(listing: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -45,16 +45,6 @@ def new_files(listing: DataFrame, manifest: DataFrame) -> DataFrame:
     return j.select("path", "length", "modification_time", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def record_manifest(spark: SparkSession, manifest_path: str, picked: DataFrame) -> DataFrame:
-    """Record picked-up files (path, length) in the manifest after a successful load."""
-    current = read_stored(spark, manifest_path, "path string, length bigint")
-    merged = current.join(picked.select("path"), "path", "left_anti").unionByName(picked.select("path", "length"))
-    # Materialise before replacing the table it was read from.
-    merged = merged.checkpoint()
-    merged.write.mode("overwrite").parquet(manifest_path)
-    return merged
-
-
 def merge_listing(spark: SparkSession, listing_path: str, batch: DataFrame) -> list[str]:
     """Merge a batch of listed files into the listing table; return the touched day partitions."""
     batch = batch.withColumn("day", day_key())
@@ -80,10 +70,14 @@ def rebuild_days(spark: SparkSession, listing_path: str, table_path: str, days:
     )
 
 
-def ingest_incremental(
-    spark: SparkSession, landing_dir: str, state_dir: str, load, available_now: bool = True
-) -> DataFrame:
-    """Run the incremental ingest of ``landing_dir`` until no new file is left.
+def landing_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The files of a landing folder as a stream, each once."""
+    files = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true").load(landing_dir)
+    return files.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"), "length", "content")
+
+
+def ingest_incremental(files: DataFrame, state_dir: str, load, available_now: bool = True) -> DataFrame:
+    """Ingest a stream of listed files (see ``landing_stream``) until no new file is left.
 
     ``state_dir`` holds the stream checkpoint, the listing table and the measurement table;
     ``load`` turns a listing into (measurements, rejects). Returns the measurement table.
@@ -91,20 +85,15 @@ def ingest_incremental(
     listing_path = f"{state_dir}/listing"
     table_path = f"{state_dir}/measurements"
 
-    def batch(df: DataFrame, epoch_id: int) -> None:
-        listed = df.select(
-            "path", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"), "length", "content"
-        )
+    spark = files.sparkSession
+
+    def batch(listed: DataFrame, epoch_id: int) -> None:
         if listed.isEmpty():
             return
         touched = merge_listing(spark, listing_path, listed)
         rebuild_days(spark, listing_path, table_path, touched, load)
 
-    stream = (
-        spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-        .option("recursiveFileLookup", "true").load(landing_dir)
-    )
-    writer = stream.writeStream.foreachBatch(batch).option("checkpointLocation", f"{state_dir}/checkpoint")
+    writer = files.writeStream.foreachBatch(batch).option("checkpointLocation", f"{state_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
