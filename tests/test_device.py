@@ -1,4 +1,6 @@
-from yieldspark.operators.device import MetadataRule, serial_metadata
+from datetime import datetime
+
+from yieldspark.operators.device import MetadataRule, extract_metadata, serial_metadata
 
 
 def test_history_blocks_of_files_and_database_rows_have_metadata(spark):
@@ -23,3 +25,28 @@ def test_history_blocks_of_files_and_database_rows_have_metadata(spark):
         "db / S2": (1, {}),
         "folder:a/S1": (1, {"chip": "C9"}),
     }
+
+
+def test_first_source_with_a_value_wins(spark):
+    # Made-up units: each has one source less than the one before.
+    schema = "unit string, folder string, versions struct<fw:string>, note string, test_name string, value_raw string, value double, ts timestamp_ntz"
+    rows = []
+    for n, unit in enumerate(["u0", "u1", "u2", "u3", "u4", "u5", None]):
+        fw = ("V1",) if n < 1 else (" ",)
+        note = "N1" if n < 2 else None
+        folder = "f" if n < 4 else "other"
+        rows += [
+            (unit, folder, fw, note, "fw", "M1" if n < 3 else None, None, None),
+            (unit, folder, (None,), None, "FW", "M2" if n < 3 else "", None, datetime(2026, 1, 5)),
+            (unit, folder, (None,), None, "Fw-Log", None, 3.5 if n < 5 else None, None),
+        ]
+    rules = [MetadataRule("firmware", key="fw", version_column="fw", log_file="fw_log.log", regex="x", column="note"), MetadataRule("nowhere", column="no_such_column")]
+    sidecars = spark.createDataFrame([("f", "firmware", "S1")], "folder string, field string, value string")
+    got = extract_metadata(spark.createDataFrame(rows, schema), ["unit"], rules, sidecars).collect()
+    assert {r["unit"]: (r["field"], r["value"], r["origin"]) for r in got} == {
+        "u0": ("firmware", "V1", "version"),
+        "u1": ("firmware", "N1", "column"),
+        "u2": ("firmware", "M2", "measurement"),
+        "u3": ("firmware", "S1", "sidecar"),
+        "u4": ("firmware", "3.5", "log name"),
+    }

@@ -4,12 +4,14 @@ import io
 import tarfile
 import zipfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from yieldspark.plans import file_jobs as fj
 from yieldspark.sources import archives as arc
 from yieldspark.sources import files as fl
+from yieldspark.sources.files import LOADED_NAMES
 
 UNIT = "file:/landing/20260203/ST-01/100000000000001_20260203062916"
 CSV = (
@@ -142,3 +144,26 @@ def test_archives(spark):
     rows, rejects = fj.load_files(listing)
     assert rows.count() == 6
     assert rejects.count() == 1
+
+
+def test_only_wanted_members_are_unpacked_a_few_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(arc, "HELD_BYTES", 10)
+    members = [(f"u/{i}_1.csv", b"12345") for i in range(5)] + [("u/detail.log", b"x" * 50), ("u/photo.bin", b"y" * 500)]
+    broken = bytearray(_zip([("u/1_1.csv", b"whole"), ("u/2_1.csv", b"damaged")]))
+    broken[broken.index(b"damaged")] ^= 1
+    for pack, suffix in ((_zip, "zip"), (_tgz, "tgz")):
+        batch = pa.RecordBatch.from_pylist([
+            {"path": f"a.{suffix}", "length": 1, "content": pack(members)},
+            {"path": "b.zip", "length": 1, "content": bytes(broken)},
+        ])
+        out = list(arc._expand(LOADED_NAMES)([batch]))
+        assert [b.num_rows for b in out] == [2, 2, 1, 1, 1]
+        rows = [r for b in out for r in b.to_pylist()]
+        assert [(r["member"], r["content"]) for r in rows[:-1]] == members[:-1]
+        assert rows[-1]["archive"] == "b.zip" and rows[-1]["reject_reason"]
+
+
+def test_file_contents_are_not_shuffled(landing):
+    for rows in (fl.ingest_csv(landing)[0], fl.ingest_logs(fl.detail_logs(landing))):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join" not in plan and "Aggregate" not in plan and "Window" not in plan

@@ -15,7 +15,7 @@ from yieldspark.sources.files import csv_records
 
 def test_csv_exports_return_what_they_were_given(spark, tmp_path):
     at = dt.datetime(2026, 1, 5, 6, 7, 8, 123456)
-    texts = [" outer ", "two\nlines", 'a "quote", and a comma', "back\\slash", "", None, "\\", "é\t"]
+    texts = [" outer ", "two\nlines", 'a "quote", and a comma', "back\\slash", "", None, "\\", "é\t", "\\N", "\\\\N", "N"]
     rows = [(i, t, 0.1 + i, at) for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, "i int, t string, x double, at timestamp_ntz")
     assert sorted(map(tuple, write_csv(df, str(tmp_path / "out")).collect())) == rows

@@ -80,3 +80,24 @@ def test_lost_file_run_is_loaded_again_and_stored(spark, tmp_path):
         assert {r["run_id"]: r["loaded_from"] for r in origins.collect()} == {"f1": "snapshot", "f2": second, "r1": "snapshot", "r2": "none"}
         assert sorted((r["run_id"], r["test_name"]) for r in found.collect()) == [("f1", "a"), ("f1", "b"), ("f2", "again"), ("f2", "again"), ("r1", "c")]
     assert asked == [("land", 3, 4)]
+
+
+def test_merge_reports_what_it_skipped(spark, tmp_path):
+    store, reports = str(tmp_path / "runs"), str(tmp_path / "reports")
+    runs.save_runs(measurements(spark, [("r1", "a"), ("r1", "b"), ("r2", "c"), ("r4", "d")]), store, ["r1", "r2", "r3", "r4"])
+    catalog = spark.createDataFrame(
+        [("r1", "success"), ("r2", "failed"), ("r3", "success"), ("r4", "success")], "run_id string, status string"
+    ).selectExpr("*", "timestamp_ntz'2026-01-05 00:00:00' AS created_at", "'db' AS data_source", "'default' AS db_profile", "'db:all' AS path")
+    merged, report = runs.merge_runs(spark, store, catalog, ["r3", "r1", "r9", "r2"], reports)
+    want = [(1, "r3", False, 0, "empty"), (2, "r1", True, 2, None), (3, "r9", False, 0, "missing"), (4, "r2", False, 0, "unfinished")]
+    assert sorted(map(tuple, report.collect())) == want
+    assert sorted(map(tuple, spark.read.option("recursiveFileLookup", "true").parquet(reports).collect())) == want
+    assert sorted((r["run_id"], r["run_pos"], r["test_name"]) for r in merged.collect()) == [("r1", 2, "a"), ("r1", 2, "b")]
+    with pytest.raises(runs.RunError, match="r9"):
+        runs.merge_runs(spark, store, catalog, ["r9", "r3"], reports)
+
+
+def test_runs_without_measurements_are_not_summarised(spark):
+    catalog = spark.createDataFrame([("r1",), ("r2",)], "run_id string")
+    with pytest.raises(runs.RunError, match="r2"):
+        runs.run_summaries(measurements(spark, [("r1", "a")]), catalog, None, None)

@@ -5,9 +5,11 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 
+from yieldspark.operators.drilldown import error_text
 from yieldspark.operators.isolation import isolation_limits
 from yieldspark.operators.kpi import first_pass_yield
 from yieldspark.operators.limits import exact_quantiles
+from yieldspark.operators.selection import select_measurements
 from yieldspark.operators.stats import reference_unit_drift
 
 
@@ -74,3 +76,15 @@ def test_planted_outliers_lie_outside_isolation_limits(spark):
     assert sum(low <= v <= high for v in good) > 0.9 * len(good)
     assert tuple(limits["same"]) == ("same", 100, 5.0, 5.0)
     assert [tuple(limits[t])[1:] for t in ("few", "none")] == [(2, 0.0, 100.0), (0, 0.0, 100.0)]
+
+
+def test_failure_texts_show_numeric_cells_as_numbers(spark):
+    rows = [(17.0, None, "short circuit"), (0.5, "0.50", "open"), (2.0, "2", None), (3.0, None, None)]
+    df = spark.createDataFrame(rows, "value double, value_raw string, error_desc string")
+    assert [r[0] for r in df.select(error_text()).collect()] == ["17.0 - short circuit", "0.50 - open", "2", None]
+
+
+def test_selections_keep_the_order_of_columns(spark):
+    df = spark.createDataFrame([("s", "b", 1), ("s", "a", 2), (None, "a", 3)], "station string, test_name string, value int")
+    assert sorted(map(tuple, select_measurements(df).collect())) == [("s", "a", 2), ("s", "b", 1)]
+    assert select_measurements(df).columns == df.columns

@@ -1,19 +1,21 @@
 """Device metadata per group (folder, serial or block) and device history blocks.
 
 A metadata rule names a field and where it may come from, in priority order: a version column
-of the file load, measurements whose test name matches the rule's key (through the name tiers of
-``metadata_by_test_name``), the folder's sidecar log, then measurements named like the sidecar
-log's stem. The first source with a value wins for each group and field.
+of the file load, a column of the rows themselves, measurements whose test name matches the rule's key (through the
+name tiers of ``metadata_by_test_name``), the folder's sidecar log, then measurements named like the sidecar
+log's stem. The first source with a value wins for each group and field. All fields come from one aggregation, so
+the rows are read once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldspark.operators.metadata import match_serial, metadata_by_test_name
+from yieldspark.functions.names import key_alnum
+from yieldspark.operators.metadata import match_serial, name_tier
 
 
 @dataclass
@@ -24,6 +26,24 @@ class MetadataRule:
     version_column: str | None = None
     log_file: str | None = None
     regex: str | None = None
+    column: str | None = None
+
+
+def _text(value: Column) -> Column:
+    """The value as text without outer spaces; null if nothing is left."""
+    return F.nullif(F.trim(value.cast("string")), F.lit(""))
+
+
+def _first(value: Column) -> Column:
+    """Aggregate: the value of the earliest row that has one, undated rows last."""
+    return F.min(F.when(_text(value).isNotNull(), F.struct(F.col("ts").isNull(), "ts", _text(value).alias("value"))))["value"]
+
+
+def _named(key: str, aliases: list[str]) -> Column:
+    """Aggregate: the value of the measurement whose name matches best, of these the latest."""
+    tier, value = name_tier(F.col("test_name"), key, aliases, F.col("_alnum")), _text(F.coalesce("value_raw", F.col("value").cast("string")))
+    best = F.struct((-tier["tier"]).alias("tier"), (-tier["rank"]).alias("rank"), F.col("ts").isNotNull(), "ts", value.alias("value"))
+    return F.max(F.when(tier.isNotNull() & value.isNotNull(), best))["value"]
 
 
 def extract_metadata(
@@ -32,34 +52,32 @@ def extract_metadata(
     """(group..., field, value, origin) with the first available value per group and field.
 
     ``sidecars`` holds (folder, field, value) found in sidecar logs; it applies to groups of
-    rows with a ``folder`` column.
+    rows with a ``folder`` column. Rows with a null in a group column belong to no group.
     """
-    cands = []
-    ordered = rows.withColumn("__ord", F.struct(F.col("ts").isNull(), "ts"))
-    for prio_base, rule in enumerate(rules):
-        if rule.version_column and "versions" in rows.columns:
-            v = ordered.where(F.col(f"versions.{rule.version_column}").isNotNull()).groupBy(*group).agg(
-                F.min_by(F.col(f"versions.{rule.version_column}"), F.col("__ord")).alias("value")
-            )
-            cands.append(v.select(*group, F.lit(rule.field).alias("field"), "value", F.lit(1).alias("prio"), F.lit("version").alias("origin")))
-        if rule.key:
-            m = metadata_by_test_name(rows, rule.key, rule.aliases, group)
-            cands.append(m.select(*group, F.lit(rule.field).alias("field"), "value", F.lit(2).alias("prio"), F.lit("measurement").alias("origin")))
-        if rule.log_file and sidecars is not None and "folder" in rows.columns:
-            s = sidecars.where(F.col("field") == rule.field).select(F.col("folder").alias("__f"), "value")
-            keys = rows.select(*dict.fromkeys([*group, "folder"])).distinct()
-            j = keys.join(s, keys["folder"] == s["__f"]).drop("__f")
-            cands.append(j.select(*group, F.lit(rule.field).alias("field"), "value", F.lit(3).alias("prio"), F.lit("sidecar").alias("origin")))
-        if rule.log_file:
-            stem = rule.log_file.rsplit(".", 1)[0]
-            m = metadata_by_test_name(rows, stem, [], group)
-            cands.append(m.select(*group, F.lit(rule.field).alias("field"), "value", F.lit(4).alias("prio"), F.lit("log name").alias("origin")))
-    out = cands[0]
-    for c in cands[1:]:
-        out = out.unionByName(c)
-    out = out.where(F.col("value").isNotNull() & (F.col("value") != ""))
-    best = out.groupBy(*group, "field").agg(F.min(F.struct("prio", "value", "origin")).alias("b"))
-    return best.select(*group, "field", F.col("b.value").alias("value"), F.col("b.origin").alias("origin"))
+    for c in group:
+        rows = rows.where(F.col(c).isNotNull())
+    rows = rows.withColumn("_alnum", key_alnum("test_name"))
+    has_logs = sidecars is not None and "folder" in rows.columns
+    if has_logs:
+        logs = sidecars.groupBy(F.col("folder").alias("_folder")).agg(F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("_logs"))
+        rows = rows.join(logs, F.col("folder") == F.col("_folder"), "left")
+    found, fields = [], []
+    for i, rule in enumerate(rules):
+        sources = {
+            "version": _first(F.col("versions")[rule.version_column]) if rule.version_column and "versions" in rows.columns else None,
+            "column": _first(F.col(rule.column)) if rule.column in rows.columns else None,
+            "measurement": _named(rule.key, rule.aliases) if rule.key else None,
+            "sidecar": F.min(_text(F.col("_logs")[rule.field])) if rule.log_file and has_logs else None,
+            "log name": _named(rule.log_file.rsplit(".", 1)[0], []) if rule.log_file else None,
+        }
+        sources = {origin: value for origin, value in sources.items() if value is not None}
+        if not sources:
+            continue
+        found += [value.alias(f"{i}:{origin}") for origin, value in sources.items()]
+        first = [F.when(F.col(f"`{i}:{o}`").isNotNull(), F.struct(F.col(f"`{i}:{o}`").alias("value"), F.lit(o).alias("origin"))) for o in sources]
+        best = F.coalesce(*first)
+        fields.append(F.struct(F.lit(rule.field).alias("field"), best["value"].alias("value"), best["origin"].alias("origin")))
+    return rows.groupBy(*group).agg(*found).select(*group, F.inline(F.array(*fields))).where(F.col("value").isNotNull())
 
 
 def metadata_map(meta: DataFrame, group: list[str]) -> DataFrame:

@@ -29,14 +29,16 @@ def match_serial(measurements: DataFrame, query: str, regex: bool = False) -> Da
     return measurements.where(F.coalesce(cond, F.lit(False)))
 
 
-def name_tier(name: Column, key: str, aliases: list[str]) -> Column:
+def name_tier(name: Column, key: str, aliases: list[str], alnum: Column | None = None) -> Column:
     """(tier, rank) of a test name as a source of the metadata field ``key``, or null.
 
+    ``alnum`` is the name's alphanumeric key, if it is at hand.
+
     1: equals the key ignoring case; 2: equals an alias ignoring case (rank = alias position);
     3: equal alphanumeric keys; 4: one alphanumeric key contains the other (long keys only).
     """
     low = F.lower(name)
-    alnum = key_alnum(name)
+    alnum = key_alnum(name) if alnum is None else alnum
     key_alnum_text = "".join(ch for ch in key.lower() if ch.isascii() and ch.isalnum())
     tier = F.when(low == key.lower(), F.struct(F.lit(1).alias("tier"), F.lit(0).alias("rank")))
     for i, a in enumerate(aliases):

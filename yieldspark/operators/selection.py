@@ -44,7 +44,7 @@ def select_measurements(
         rows = rows.join(F.broadcast(first), "test_name", "left_semi")
     if check_empty and rows.isEmpty():
         raise EmptySelection("the selection holds no measurement")
-    return rows
+    return rows.select(measurements.columns)
 
 
 def default_tests(measurements: DataFrame) -> DataFrame:

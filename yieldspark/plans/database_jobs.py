@@ -465,7 +465,7 @@ def load_test_db(spark: SparkSession, tables_dir: str, run_id: str = "db-all") -
 def status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts per station, test and status, written as a summary CSV."""
     summary = kpi.status_summary(Site(spark, tables_dir).judged)
-    return ex.write_csv(summary, ex.export_path(spark, "status_summary"))
+    return ex.write_csv(summary, ex.export_path(spark, "status_summary"), one_file=True)
 
 
 def export_detail(spark: SparkSession, tables_dir: str, which: str = "nok") -> DataFrame:

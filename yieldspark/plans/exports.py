@@ -64,11 +64,20 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as CSV with a header, replacing ``path``; return the rows read back."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def _texts(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if f.dataType.simpleString() == "string" else F.col(f"`{f.name}`") for f in df.schema.fields])
+
+
+def write_csv(df: DataFrame, path: str, one_file: bool = False) -> DataFrame:
+    """Write ``df`` as CSV with a header, replacing ``path``; return the rows read back.
+
+    A text that looks like the mark for null gets one more backslash. ``one_file`` is for small results.
+    """
+    marked = _texts(df, lambda c: F.when(c.rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(c))
+    (marked.coalesce(1) if one_file else marked).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    return df.sparkSession.read.schema(ddl).options(**CSV_OPTIONS, multiLine="true").csv(path)
+    rows = df.sparkSession.read.schema(ddl).options(**CSV_OPTIONS, multiLine="true").csv(path)
+    return _texts(rows, lambda c: F.when(c.rlike(r"^\\+N$"), F.substr(c, F.lit(2))).otherwise(c))
 
 
 def export_path(spark, name: str) -> str:

@@ -37,7 +37,7 @@ def load_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_archive_members(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The listing plus accepted archive members as files; and the rejected archives."""
-    members, rejected = arc.ingest_archives(files)
+    members, rejected = arc.ingest_archives(files, fl.LOADED_NAMES)
     expanded = files.where(~F.col("path").rlike(fl.ARCHIVE_SUFFIX)).unionByName(arc.members_as_files(members))
     return expanded, rejected
 
@@ -104,8 +104,7 @@ def scan_log_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def path_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station, serial and test time of each listed file from its folder path."""
-    files = station_files(spark, tables_dir)
-    return fl.path_attributes(files.join(fl.scan_log_tree(files).select("path"), "path", "left_semi"))
+    return fl.path_attributes(station_files(spark, tables_dir).where(fl.kind_of().isNotNull()))
 
 
 def prune_by_path_date(spark: SparkSession, tables_dir: str, date_from: int = 20260201, date_to: int = 20260214) -> DataFrame:
@@ -115,8 +114,7 @@ def prune_by_path_date(spark: SparkSession, tables_dir: str, date_from: int = 20
 
 def decode_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text of each listed CSV and log: UTF-8 when valid, else Latin-1."""
-    files = station_files(spark, tables_dir)
-    return fl.decode_text(files.join(fl.scan_log_tree(files).select("path"), "path", "left_semi"))
+    return fl.decode_text(station_files(spark, tables_dir).where(fl.kind_of().isNotNull()))
 
 
 def ingest_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,17 +140,12 @@ def ingest_transcript_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_delimited_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    logs = fl.detail_logs(station_files(spark, tables_dir))
-    claimed = fl.ingest_transcript_log(logs).select("path").distinct()
-    return fl.ingest_delimited_log(logs.join(claimed, "path", "left_anti"))
+    return fl.ingest_delimited_log(fl.without_transcripts(fl.detail_logs(station_files(spark, tables_dir))))
 
 
 def ingest_text_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    logs = fl.detail_logs(station_files(spark, tables_dir))
-    claimed = fl.ingest_transcript_log(logs).select("path").distinct()
-    rest = logs.join(claimed, "path", "left_anti")
-    rest = rest.join(fl.delimited_header(rest).select("path"), "path", "left_anti")
-    return fl.ingest_text_log(rest)
+    logs = fl.without_transcripts(fl.detail_logs(station_files(spark, tables_dir)))
+    return fl.ingest_text_log(logs.where(fl.header_delimiter().isNull()))
 
 
 def ingest_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,6 +257,7 @@ def metadata_rules() -> list:
     from yieldspark.operators.device import MetadataRule
 
     return [
+        MetadataRule("second_serial", column="device_sn"),
         MetadataRule("firmware_version", key="FW_Version_Check", aliases=["fw_version", "FW_Check"], version_column="fw_version"),
         MetadataRule("bootloader_version", version_column="bootloader_version"),
         MetadataRule("boardloader_version", version_column="boardloader_version"),
@@ -290,12 +284,8 @@ def extract_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = site.table("station_files")
     rules = metadata_rules()
     file_rows, _ = load_files(files)
-    # Each rule reads the loaded rows several times: write them once to the shared checkpoint
-    # folder instead of recomputing the loads.
-    file_rows = file_rows.checkpoint()
-    db_rows = site.measurements.checkpoint()
     by_folder = extract(file_rows, ["folder"], rules, _sidecars(files, rules))
-    by_serial = extract(db_rows, ["sn"], rules)
+    by_serial = extract(site.measurements, ["sn"], rules)
     return by_folder.select(F.lit("folder").alias("group_kind"), F.col("folder").alias("group_key"), "field", "value", "origin").unionByName(
         by_serial.select(F.lit("sn").alias("group_kind"), F.col("sn").alias("group_key"), "field", "value", "origin")
     )
@@ -312,7 +302,7 @@ def serial_metadata(spark: SparkSession, tables_dir: str, query: str = "50000000
     rows = file_rows.select(*MEASUREMENT_COLUMNS, "folder", "versions").unionByName(
         site.measurements.select(*MEASUREMENT_COLUMNS), allowMissingColumns=True
     )
-    # The history reads the matching rows once per rule: keep them in the checkpoint folder.
+    # The history needs the matching rows twice: for the blocks and for their metadata.
     from yieldspark.operators.metadata import match_serial
 
     rows = match_serial(rows, query).checkpoint()

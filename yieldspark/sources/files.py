@@ -18,7 +18,7 @@ import io
 import re
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,8 @@ from yieldspark.functions.times import parse_time
 
 CSV_NAME = r"^[0-9]+_[0-9]+\.csv$"
 LOG_NAME = "detail.log"
+# Files that a load reads measurements from.
+LOADED_NAMES = CSV_NAME + r"|^detail\.log$"
 STATION_PREFIX = "ST-"
 # Value texts a result CSV uses for a missing value.
 MISSING_VALUE_TOKENS = ["N/A", "NA", "n/a", "NULL", "NaN", "nan", "None"]
@@ -85,11 +87,15 @@ def is_loadable(path: Column | str = "path") -> Column:
     return name.rlike(CSV_NAME) | (name == LOG_NAME) | p.rlike(ARCHIVE_SUFFIX)
 
 
+def kind_of(path: Column | str = "path") -> Column:
+    """'csv' for result CSVs, 'log' for detail logs, null for other files."""
+    name = base_name(path)
+    return F.when(name.rlike(CSV_NAME), F.lit("csv")).when(name == LOG_NAME, F.lit("log"))
+
+
 def scan_log_tree(files: DataFrame) -> DataFrame:
     """Result CSVs and detail logs of a listing, with their unit folder and kind."""
-    name = base_name()
-    kind = F.when(name.rlike(CSV_NAME), F.lit("csv")).when(name == LOG_NAME, F.lit("log"))
-    return files.select("path", folder_of().alias("folder"), kind.alias("kind"), "length").where(
+    return files.select("path", folder_of().alias("folder"), kind_of().alias("kind"), "length").where(
         F.col("kind").isNotNull()
     )
 
@@ -217,8 +223,7 @@ def ingest_csv(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     values of measurement (non-metadata) tests. The first record's serial overrides the path serial
     for the whole file; a row's StartDateTime overrides the path date.
     """
-    csvs = scan_log_tree(files).where(F.col("kind") == "csv").select("path")
-    src = decoded(files.join(csvs, "path", "left_semi"))
+    src = decoded(files.where(kind_of() == "csv"))
     parsed = src.select("path", csv_records("text").alias("records"))
     header = F.try_element_at(F.col("records"), F.lit(1))
     has_cols = F.array_contains(header, "TestName") & F.array_contains(header, "Value")
@@ -303,8 +308,39 @@ def log_lines(texts: DataFrame) -> DataFrame:
 
 
 def detail_logs(files: DataFrame) -> DataFrame:
-    logs = scan_log_tree(files).where(F.col("kind") == "log").select("path")
-    return decoded(files.join(logs, "path", "left_semi")).select("path", "text")
+    return decoded(files.where(kind_of() == "log")).select("path", "text")
+
+
+def _transcript_values(text: str | None) -> list[dict[str, object]] | None:
+    if text is None:
+        return None
+    found, test = [], None
+    for number, line in enumerate(re.split(LINE_BREAK, text)):
+        if test is None:
+            command = re.search(TRANSCRIPT_COMMAND, line, re.ASCII)
+            test = command and command[1]
+            continue
+        if value := re.search(TRANSCRIPT_VALUE, line.strip(" "), re.ASCII):
+            found.append({"line": number, "test_name": test, "value_raw": value[1]})
+        test = None
+    return found
+
+
+@F.pandas_udf(T.ArrayType(T.StructType().add("line", "integer").add("test_name", "string").add("value_raw", "string")))
+def transcript_values(texts: pd.Series) -> pd.Series:
+    """The values of each transcript, at the lines of their commands; null for a null text."""
+    return texts.map(_transcript_values)
+
+
+def with_transcript(logs: DataFrame) -> DataFrame:
+    """Add ``transcript``: the values of batch-script transcripts (texts holding both markers), else null."""
+    marked = F.col("text").contains(TRANSCRIPT_MARKERS[0]) & F.col("text").contains(TRANSCRIPT_MARKERS[1])
+    return logs.withColumn("transcript", transcript_values(F.when(marked, F.col("text"))))
+
+
+def without_transcripts(logs: DataFrame) -> DataFrame:
+    """Logs that are no transcripts, or transcripts without a value."""
+    return with_transcript(logs).where(F.coalesce(F.size("transcript"), F.lit(0)) <= 0).drop("transcript")
 
 
 def ingest_transcript_log(logs: DataFrame) -> DataFrame:
@@ -314,28 +350,11 @@ def ingest_transcript_log(logs: DataFrame) -> DataFrame:
     The line after a command is always consumed, so in a streak of commands only every other
     command counts.
     """
-    marked = logs.where(F.col("text").contains(TRANSCRIPT_MARKERS[0]) & F.col("text").contains(TRANSCRIPT_MARKERS[1]))
-    lines = log_lines(marked)
-    is_cmd = F.col("text").rlike(TRANSCRIPT_COMMAND)
-    w = Window.partitionBy("path").orderBy("line")
-    w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flagged = lines.withColumn("is_cmd", is_cmd).withColumn(
-        "last_plain", F.max(F.when(~F.col("is_cmd"), F.col("line"))).over(w_run)
-    ).withColumn("next_text", F.lead("text", 1).over(w))
-    streak_pos = F.col("line") - F.coalesce(F.col("last_plain"), F.lit(0)) - 1
-    active = flagged.where(F.col("is_cmd") & (streak_pos % 2 == 0))
-    value_raw = F.regexp_extract(F.trim(F.col("next_text")), TRANSCRIPT_VALUE, 1)
     sn, raw_date = transcript_serial()
-    out = active.select(
-        "path", "line",
-        sn.alias("sn"), path_station().alias("station"),
-        F.regexp_extract("text", TRANSCRIPT_COMMAND, 1).alias("test_name"),
-        F.when(value_raw != "", value_raw).alias("value_raw"),
-        raw_date.alias("raw_date"),
-    ).where(F.col("value_raw").isNotNull())
-    return out.select(
-        "path", "line", "sn", "station", "test_name", "value_raw",
-        as_number("value_raw").alias("value"), "raw_date", parse_time("raw_date").alias("ts"),
+    rows = with_transcript(logs).select("path", F.inline("transcript"))
+    return rows.select(
+        "path", "line", sn.alias("sn"), path_station().alias("station"), "test_name", "value_raw",
+        as_number("value_raw").alias("value"), raw_date.alias("raw_date"), parse_time(raw_date).alias("ts"),
     )
 
 
@@ -351,17 +370,15 @@ def transcript_serial() -> tuple[Column, Column]:
     return sn, F.coalesce(_stamp_date(F.when(F.length(prefix) >= 10, stamp)), day_text)
 
 
-def delimited_header(logs: DataFrame) -> DataFrame:
-    """(path, text, delim, header) for logs whose first line names TestName, Value and SerialNumber
-    under one of the delimiters (first in order wins)."""
+def header_delimiter() -> Column:
+    """The first delimiter under which a log's first line names TestName, Value and SerialNumber; null if none does."""
     first = F.try_element_at(F.split("text", LINE_BREAK), F.lit(1))
     choice = None
     for d in LOG_DELIMITERS:
         cells = F.split(first, "\\" + d if d in "|" else d)
         ok = F.array_contains(cells, "TestName") & F.array_contains(cells, "Value") & F.array_contains(cells, "SerialNumber")
         choice = F.when(ok, F.lit(d)) if choice is None else choice.when(ok, F.lit(d))
-    with_delim = logs.withColumn("delim", choice).where(F.col("delim").isNotNull())
-    return with_delim
+    return choice
 
 
 def _split_on(col: Column, delim: Column) -> Column:
@@ -371,7 +388,7 @@ def _split_on(col: Column, delim: Column) -> Column:
 
 def ingest_delimited_log(logs: DataFrame) -> DataFrame:
     """Rows of CSV-shaped logs, read by the header found on the first line."""
-    h = delimited_header(logs)
+    h = logs.withColumn("delim", header_delimiter()).where(F.col("delim").isNotNull())
     header = _split_on(F.try_element_at(F.split("text", LINE_BREAK), F.lit(1)), F.col("delim"))
     lines = h.select("path", "delim", header.alias("header"), F.posexplode(F.split("text", LINE_BREAK)).alias("pos", "l"))
     rows = lines.where((F.col("pos") > 0) & (F.trim("l") != "")).withColumn("cells", _split_on(F.col("l"), F.col("delim")))
@@ -422,11 +439,9 @@ def ingest_logs(logs: DataFrame) -> DataFrame:
     """One format per detail.log: transcript if it yields rows, else delimited if a header matches,
     else free text. Rows carry the format, folder, file name and null limits."""
     transcript = ingest_transcript_log(logs)
-    claimed = transcript.select("path").distinct()
-    rest = logs.join(claimed, "path", "left_anti")
-    delimited_paths = delimited_header(rest).select("path")
+    rest = without_transcripts(logs)
     delimited = ingest_delimited_log(rest)
-    text = ingest_text_log(rest.join(delimited_paths, "path", "left_anti"))
+    text = ingest_text_log(rest.where(header_delimiter().isNull()))
     parts = [
         transcript.withColumn("format", F.lit("transcript")).withColumn("unit", F.lit(None).cast("string")),
         delimited.withColumn("format", F.lit("delimited")),
@@ -466,31 +481,18 @@ def metadata_from_sidecars(files: DataFrame, rules: list[tuple[str, str, str]])
     The file is the one named exactly, else named ignoring case (smallest path). The search is
     multi-line and case-insensitive; the value is group 1, or the whole match without a group.
     """
-    spark = files.sparkSession
     folders = scan_log_tree(files).select("folder").distinct()
-    rule_df = spark.createDataFrame(rules, "field string, log_file string, regex string")
-    cand = files.select("path", folder_of().alias("folder"), base_name().alias("name")).join(folders, "folder", "left_semi")
-    # Rules are a handful of rows given by the caller.
-    j = cand.join(F.broadcast(rule_df), F.lower(F.col("name")) == F.lower(F.col("log_file")))
-    best = j.groupBy("folder", "field").agg(
-        F.min(F.struct((F.col("name") != F.col("log_file")).alias("inexact"), F.col("path").alias("path"))).alias("b")
-    ).select("folder", "field", F.col("b.path").alias("path"))
-    texts = decoded(files.join(best.select("path"), "path", "left_semi")).select("path", "text")
-    withr = best.join(texts, "path").join(F.broadcast(rule_df.select("field", "regex")), "field")
-    outs = []
-    for field, _, regex in rules:
-        group = 1 if re.compile(regex).groups > 0 else 0
-        v = F.regexp_extract("text", "(?im)" + regex, group)
-        matched = F.col("text").rlike("(?im)" + regex)
-        outs.append(
-            withr.where(F.col("field") == field).where(matched).select(
-                "folder", "field", v.alias("value"), "path"
-            )
-        )
-    out = outs[0]
-    for o in outs[1:]:
-        out = out.unionByName(o)
-    return out
+    name, values = base_name(), []
+    for field, log_file, regex in rules:
+        pattern = "(?im)" + regex
+        found = F.when(F.col("text").rlike(pattern), F.regexp_extract("text", pattern, min(re.compile(regex).groups, 1)))
+        inexact = F.when(F.lower(name) == log_file.lower(), name != log_file)
+        values.append(F.struct(F.lit(field).alias("field"), inexact.alias("inexact"), found.alias("value")))
+    named = files.where(F.lower(name).isin([log_file.lower() for _, log_file, _ in rules]))
+    # Values are taken before files are compared, so no file contents are shuffled.
+    found = decoded(named).select("path", folder_of().alias("folder"), F.inline(F.array(*values))).where(F.col("inexact").isNotNull())
+    best = found.groupBy("folder", "field").agg(F.min(F.struct("inexact", "path", "value")).alias("b"))
+    return best.select("folder", "field", "b.value", "b.path").where(F.col("value").isNotNull()).join(folders, "folder", "left_semi")
 
 
 # Reference SQL (DuckDB dialect) for the result CSVs and detail logs of a listing.
