@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yieldspark.llm.tables import map_batches, read, saved
-from yieldspark.llm.text import BLOCK, range_hash, running_hash
+from yieldspark.llm.text import BLOCK, range_hash, running_hash, short_hash
 
 #: Bytes of the rolling hash, and the least length to search for as a multiple of the neighbourhood.
 ROLL, LEAST = 12, 100
@@ -51,7 +51,7 @@ def phrase_starts(sums: np.ndarray, width: int, ends: list[int]) -> np.ndarray:
     if n < width:
         return np.zeros(0, np.int64)
     at = np.arange(n)
-    rolling = (range_hash(sums, at, at + ROLL) >> np.uint64(32)).astype(np.uint32)
+    rolling = (short_hash(sums, at, at + ROLL) >> np.uint64(32)).astype(np.uint32)
     least = _sliding(rolling, width, np.minimum)
     for end in ends:
         least[max(0, end - width - ROLL + 2) : end] = 0

@@ -1,7 +1,8 @@
 """Array scans of many texts at once: word hashes, n-word shingles and hashes of byte ranges.
 
-Texts are UTF-8 bytes. Hashes are 64-bit polynomials over a table of random byte values, so the
-hash of any byte range follows from two running sums. Long texts are scanned in blocks cut at
+Texts are UTF-8 bytes. Hashes are polynomials over a table of random byte values, so the hash of any byte range
+follows from two running sums. They are taken modulo 2**64 and also modulo a prime: modulo a power of two alone,
+some long regular texts of two letters collide with their mirror image whatever the table. Long texts are scanned in blocks cut at
 white space, so memory follows the block size and not the longest text.
 """
 
@@ -15,6 +16,7 @@ BLOCK = 1 << 21
 SPACES = b" \t\n\x0b\x0c\r"
 
 _BASE = 0x9E3779B97F4A7C15
+_PRIME = np.uint64(2**31 - 1)
 _BYTES = np.random.default_rng(20240229).integers(1, 2**64, 256, dtype=np.uint64)
 _IS_SPACE = np.isin(np.arange(256), np.frombuffer(SPACES, np.uint8))
 _powers: list[np.ndarray] = []
@@ -27,8 +29,15 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def _rest(x: np.ndarray) -> np.ndarray:
+    """x modulo the prime, for x below 2**63."""
+    x = (x & _PRIME) + (x >> np.uint64(31))
+    x = (x & _PRIME) + (x >> np.uint64(31))
+    return np.where(x >= _PRIME, x - _PRIME, x)
+
+
 def _power_tables(n: int) -> list[np.ndarray]:
-    """Powers of the hash base and of its inverse, at least n of each."""
+    """Powers of the hash base and of its inverse modulo 2**64, then modulo the prime, at least n of each."""
     if not _powers or len(_powers[0]) < n:
         size = max(n, BLOCK + 1024)
         _powers[:] = []
@@ -36,19 +45,33 @@ def _power_tables(n: int) -> list[np.ndarray]:
             table = np.full(size, base, np.uint64)
             table[0] = 1
             _powers.append(np.cumprod(table, dtype=np.uint64))
+        for base in (_BASE % int(_PRIME), pow(_BASE, -1, int(_PRIME))):
+            table = np.ones(1, np.uint64)
+            while len(table) < size:
+                table = np.concatenate([table, _rest(table * np.uint64(pow(base, len(table), int(_PRIME))))])
+            _powers.append(table)
     return _powers
 
 
 def running_hash(data: np.ndarray) -> np.ndarray:
-    """Running sums from which range_hash takes the hash of any byte range of data."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTES[data] * _power_tables(len(data) + 1)[0][: len(data)], out=sums[1:])
-    return sums
+    """Running sums, a row for each place between bytes, from which range_hash takes the hash of any byte range of data."""
+    sums, powers = np.zeros((2, len(data) + 1), np.uint64), _power_tables(len(data) + 1)
+    values = _BYTES[data]
+    np.cumsum(values * powers[0][: len(data)], out=sums[0, 1:])
+    np.cumsum(_rest((values >> np.uint64(33)) * powers[2][: len(data)]), out=sums[1, 1:])
+    return sums.T
+
+
+def short_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Like range_hash, at half the cost, for ranges of less than a hundred bytes."""
+    return mix((sums[ends, 0] - sums[starts, 0]) * _power_tables(len(sums))[1][starts])
 
 
 def range_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of the byte ranges [start, end); equal bytes give equal hashes wherever they stand."""
-    return mix((sums[ends] - sums[starts]) * _power_tables(len(sums))[1][starts])
+    powers = _power_tables(len(sums))
+    prime = _rest(_rest(sums[ends, 1] - sums[starts, 1]) * powers[3][starts])
+    return mix((sums[ends, 0] - sums[starts, 0]) * powers[1][starts] ^ prime * np.uint64(0x9E3779B97F4A7C15))
 
 
 def _pieces(texts: list[bytes]) -> Iterator[tuple[int, bytes]]:
