@@ -1,7 +1,7 @@
 """Database searches over both branches, with filters pushed below the joins and the unpivot.
 
-Board rows are filtered on the run's start time (or server time in the end-time profile) before
-the wide tables are joined, and a test filter selects only that test's column before unpivoting.
+Board rows are filtered on the run's start time (or end time in the end-time profile) before
+the wide tables are joined, and a test filter selects only those tests' columns before unpivoting.
 Station rows are filtered on the table columns, so Parquet scans skip row groups.
 """
 
@@ -23,13 +23,14 @@ class SearchFilter:
     serial: str | None = None
     serial_any: bool = False  # board rows: match either serial column
     station: str | None = None
-    test_name: str | None = None
+    tests: list[str] | None = None
+    sources: list[str] | None = None  # 'board' and names of station tables; None searches all
     time_from: str | None = None
     time_to: str | None = None
     time_to_exclusive: bool = False
     min_value: float | None = None
     max_value: float | None = None
-    profile: str = "default"  # 'default' filters on start time; 'end' on end time
+    profile: str = "default"  # runs count at their start time; in 'end' at their end time
     limit: int | None = None
 
 
@@ -49,17 +50,16 @@ def _time_filter(col: Column, f: SearchFilter) -> Column | None:
 
 
 def search_board(spark: SparkSession, tables_dir: str, f: SearchFilter) -> DataFrame | None:
-    board = db.load_board_tables(spark, tables_dir)
+    board = db.load_board_tables(spark, tables_dir) if f.sources is None or db.BOARD_SOURCE in f.sources else None
     if board is None:
         return None
     time_col = F.col("start_test") if f.profile == "default" else F.col("end_test")
     run_filter = _time_filter(time_col, f)
-    tests = [f.test_name] if f.test_name is not None else None
     error_codes = (
         db.read_table(spark, tables_dir, "error_codes")
         if db.table_exists(spark, tables_dir, "error_codes") else None
     )
-    joined = db.join_run_tables(board, run_filter, tests)
+    joined = db.join_run_tables(board, run_filter, f.tests, f.profile != "default")
     if f.serial is not None:
         cond = F.col("sn") == f.serial
         if f.serial_any:
@@ -70,9 +70,9 @@ def search_board(spark: SparkSession, tables_dir: str, f: SearchFilter) -> DataF
     if f.limit is not None:
         # The cap applies to wide rows, newest first, before the test and value filters.
         joined = joined.orderBy(F.desc_nulls_last("run_time"), F.desc("run_key")).limit(f.limit)
-    long = db.unpivot_runs(joined, db.test_columns(board.children), error_codes, tests)
-    if f.test_name is not None:
-        long = long.where(F.col("test_name") == f.test_name)
+    long = db.unpivot_runs(joined, db.test_columns(board.children), error_codes, f.tests)
+    if f.tests is not None:
+        long = long.where(F.col("test_name").isin(f.tests))
     if f.min_value is not None:
         long = long.where(F.col("value") >= f.min_value)
     if f.max_value is not None:
@@ -83,14 +83,14 @@ def search_board(spark: SparkSession, tables_dir: str, f: SearchFilter) -> DataF
 def search_station(spark: SparkSession, tables_dir: str, f: SearchFilter) -> DataFrame | None:
     if f.profile != "default":
         return None  # the end-time profile searches board runs only
-    tables = db.load_station_tables(spark, tables_dir)
+    tables = {n: t for n, t in db.load_station_tables(spark, tables_dir).items() if f.sources is None or n in f.sources}
     filtered = {}
     for name, t in tables.items():
         cond = _time_filter(F.col("start_datetime"), f)
         if f.serial is not None:
             cond = (F.col("serial_number") == f.serial) if cond is None else cond & (F.col("serial_number") == f.serial)
-        if f.test_name is not None:
-            c = F.col("test_name") == f.test_name
+        if f.tests is not None:
+            c = F.col("test_name").isin(f.tests)
             cond = c if cond is None else cond & c
         filtered[name] = t.where(cond) if cond is not None else t
     stacked = db.union_station_tables(filtered)
@@ -109,8 +109,10 @@ def search_station(spark: SparkSession, tables_dir: str, f: SearchFilter) -> Dat
 
 
 def search(spark: SparkSession, tables_dir: str, f: SearchFilter) -> DataFrame:
-    """Board rows, then station rows, passing every given filter (repeats kept)."""
+    """Board rows, then station rows, passing every given filter (repeats kept). Sources that do not exist are an error."""
     parts = [p for p in (search_board(spark, tables_dir, f), search_station(spark, tables_dir, f)) if p is not None]
+    if not parts:
+        raise ValueError(f"no test database tables for sources {f.sources} under {tables_dir}")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

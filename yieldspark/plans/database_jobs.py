@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yieldspark.functions import names as nm
+from yieldspark.functions.times import day_start, next_day_start
 from yieldspark.operators import drilldown as dd
 from yieldspark.operators import kpi
 from yieldspark.operators import limits as lim
@@ -158,12 +159,28 @@ def search(
 ) -> DataFrame:
     """Database search by test, time window and value range over both branches."""
     f = srch.SearchFilter(
-        test_name=test_name, time_from=date_from, time_to=date_to_exclusive, time_to_exclusive=True,
+        tests=[test_name], time_from=date_from, time_to=date_to_exclusive, time_to_exclusive=True,
         min_value=min_value, max_value=max_value,
     )
     return srch.search(spark, tables_dir, f)
 
 
+def load_db_selection(
+    spark: SparkSession, tables_dir: str, sources: tuple[str, ...] = ("board", "final_results"),
+    tests: tuple[str, ...] = ("vbat_voltage", "lux", "provision_result", "no_such_test"), date_from: int = 20260201, date_to: int = 20260228,
+) -> DataFrame:
+    """Database measurements of chosen sources, tests and days (both whole days included); unknown tests add nothing."""
+    f = srch.SearchFilter(
+        sources=list(sources), tests=list(tests), time_from=day_start(date_from), time_to=next_day_start(date_to), time_to_exclusive=True,
+    )
+    return srch.search(spark, tables_dir, f)
+
+
+def load_by_end_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Board measurements under the second database profile, where a run counts at the time it ended."""
+    return db.board_measurements(spark, tables_dir, by_end=True).drop("run_time")
+
+
 def search_by_serial(spark: SparkSession, tables_dir: str, serial: str = "500000000000001") -> DataFrame:
     """Every database measurement of one device serial (either serial column on board rows)."""
     return srch.search(spark, tables_dir, srch.SearchFilter(serial=serial, serial_any=True))
@@ -181,7 +198,7 @@ def search_by_station_and_test(
     spark: SparkSession, tables_dir: str, station: str = "PCBA-ICT-03", test_name: str = "v_rail_3v3"
 ) -> DataFrame:
     """Every database measurement of one test at one station."""
-    return srch.search(spark, tables_dir, srch.SearchFilter(station=station, test_name=test_name))
+    return srch.search(spark, tables_dir, srch.SearchFilter(station=station, tests=[test_name]))
 
 
 # ---------------------------------------------------------------- rules and limits

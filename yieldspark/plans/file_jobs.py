@@ -243,6 +243,7 @@ def load_measurements(
             time_from=day_start(date_from) if date_from else None,
             time_to=next_day_start(date_to) if date_to else None,
             time_to_exclusive=True,
+            tests=tests,
         )
         rows = srch.search(spark, tables_dir, f)
     if tests:

@@ -123,9 +123,12 @@ def join_run_tables(
     board: BoardTables,
     run_filter: Column | None = None,
     tests: list[str] | None = None,
+    by_end: bool = False,
 ) -> DataFrame:
     """Board runs joined to device, tester and child rows.
 
+    A run counts at the time it started or, with ``by_end``, at the time it ended, if known.
+
     Runs without a device row are dropped; a child table without a matching row gives one null
     side, several matching rows multiply the run. ``run_filter`` (on ``test_runs`` columns) and
     ``tests`` (test column names) are applied before the joins, so filters reach the scans and
@@ -137,7 +140,7 @@ def join_run_tables(
     devices = board.devices.select("device_id", "device_sn_man", "device_sn")
     joined = runs.select(
         "run_key", "device_id", "tester_id",
-        F.col("start_test").alias("run_time"), F.col("db_server_time").alias("server_time"),
+        (F.coalesce("end_test", "start_test") if by_end else F.col("start_test")).alias("run_time"), F.col("db_server_time").alias("server_time"),
     ).join(devices, "device_id", "inner")
     cells: list[str] = []
     for table_name, child in board.children.items():
@@ -315,7 +318,7 @@ def board_measurements(
     tables_dir: str,
     run_filter: Column | None = None,
     tests: list[str] | None = None,
-    keep_ids: bool = False,
+    by_end: bool = False,
 ) -> DataFrame | None:
     """The unpivoted board branch, or None without run and device tables."""
     board = load_board_tables(spark, tables_dir)
@@ -325,11 +328,8 @@ def board_measurements(
         read_table(spark, tables_dir, "error_codes")
         if table_exists(spark, tables_dir, "error_codes") else None
     )
-    joined = join_run_tables(board, run_filter, tests)
-    long = unpivot_runs(joined, test_columns(board.children), error_codes, tests)
-    if keep_ids:
-        return long
-    return long
+    joined = join_run_tables(board, run_filter, tests, by_end)
+    return unpivot_runs(joined, test_columns(board.children), error_codes, tests)
 
 
 def station_measurements(
