@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldspark.functions.numbers import shortest_decimal
+from yieldspark.operators.limits import sequence_index
 from yieldspark.schema import NOK, UNIT_KEY, unit_key_text
 
 LIST_ROWS = 500
@@ -37,6 +38,16 @@ def list_units(units: DataFrame, bucket: str = "nok", k: int = LIST_ROWS) -> Dat
     )
 
 
+def list_all_units(units: DataFrame) -> DataFrame:
+    """The unit lists of all three buckets in full, ranked as in list_units, with each bucket's count."""
+    buckets = units.withColumn("bucket", F.explode(F.array(F.when(F.col("status") == NOK, "nok").otherwise("ok"), F.lit("total"))))
+    ranked = sequence_index(buckets, ["bucket"], ["raw_date", "sn", "station", "source", "operation"])
+    totals = ranked.groupBy("bucket").agg(F.count("*").alias("total_count"))
+    return ranked.join(F.broadcast(totals), "bucket").select(
+        "bucket", (F.col("idx") + 1).alias("rank"), "source", "sn", "station", "raw_date", "operation", "status", "rep_test", "rep_value", "rep_error", "total_count",
+    )
+
+
 def error_text() -> F.Column:
     """The value and its error description; a numeric cell has no raw text and is given as a number."""
     value = F.coalesce(F.col("value_raw"), shortest_decimal("value"))

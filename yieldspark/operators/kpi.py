@@ -148,15 +148,22 @@ def status_summary(judged: DataFrame) -> DataFrame:
     )
 
 
+def device_attempts(units: DataFrame) -> DataFrame:
+    """Attempts (source, sn, raw_date) of each device, with bad = 1 if any unit tested at that time fails, else 0.
+
+    A device is a serial within a source, without spaces at its ends. Units without a serial or test time are left out.
+    """
+    serial = F.trim("sn")
+    dated = units.where((serial != "") & F.col("raw_date").isNotNull())
+    return dated.groupBy("source", serial.alias("sn"), "raw_date").agg(F.max((F.col("status") == NOK).cast("int")).alias("bad"))
+
+
 def first_pass_yield(units: DataFrame) -> DataFrame:
     """First-pass and final yield per source and week, each device counted once.
 
-    A device is a serial within a source, without spaces at its ends. Its attempts are its distinct test times; an attempt
-    fails if any unit tested at that time fails. Devices count in the week (from Monday) of their first attempt. Units
-    without a serial or test time are left out.
+    Devices and their attempts are those of device_attempts. Devices count in the week (from Monday) of their first attempt.
     """
-    serial, first = F.trim("sn"), F.min("raw_date")
-    attempts = units.where((serial != "") & F.col("raw_date").isNotNull()).groupBy("source", serial.alias("sn"), "raw_date").agg(F.max((F.col("status") == NOK).cast("int")).alias("bad"))
+    first, attempts = F.min("raw_date"), device_attempts(units)
     devices = attempts.groupBy("source", "sn").agg(
         F.date_trunc("week", parse_time(first)).cast("date").alias("week"),
         (F.min_by("bad", "raw_date") == 0).alias("first_ok"),

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldspark.functions.numbers import is_finite
-from yieldspark.operators.limits import finite_values, sequence_index
+from yieldspark.operators.limits import INF, finite_values, sequence_index
+from yieldspark.operators.sizing import broadcast_if_small
 
 PLACEHOLDER_UNITS = ("nan", "times")
 
@@ -149,3 +150,25 @@ def reference_unit_drift(measurements: DataFrame, serial: str) -> DataFrame:
     varies = F.min("low").over(test) < F.max("high").over(test)
     far = F.abs(F.col("mean") - F.col("line_mean")) > 3 * F.col("line_sd") / F.sqrt("n_values")
     return groups.select("test_name", "station", "week", "n_values", "mean", "line_mean", F.when(varies, F.col("line_sd")).when(F.col("n") > 1, 0.0).alias("line_sd"), (varies & F.coalesce(far, F.lit(False))).alias("out_of_control"))
+
+
+def process_capability(measurements: DataFrame, spec: DataFrame) -> DataFrame:
+    """Cp and Cpk of every test at every station against its specified limits (test_name, lo, hi).
+
+    Finite values at a known station count. Open sides are null: cpk then follows from the other side, and cp is null. Both
+    are null for one value or only equal ones.
+    """
+    rows = measurements.where(F.col("test_name").isNotNull() & F.col("station").isNotNull() & is_finite("value")).select("test_name", "station", "value")
+    bounds = spec.select("test_name", F.when(is_finite("lo"), F.col("lo")).alias("lo"), F.when(is_finite("hi"), F.col("hi")).alias("hi"))
+    outside = (F.col("value") < F.coalesce("lo", F.lit(-INF))) | (F.col("value") > F.coalesce("hi", F.lit(INF)))
+    groups = rows.join(broadcast_if_small(bounds), "test_name", "left").groupBy("test_name", "station", "lo", "hi").agg(
+        F.count("*").alias("n_values"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"),
+        (F.min("value") < F.max("value")).alias("varies"), F.count_if(outside).cast("bigint").alias("n_outside"),
+    )
+    sd = F.when(F.col("varies"), F.col("sd"))
+    cp = (F.col("hi") - F.col("lo")) / (6 * sd)
+    cpk = F.least((F.col("hi") - F.col("mean")) / (3 * sd), (F.col("mean") - F.col("lo")) / (3 * sd))
+    return groups.select(
+        "test_name", "station", "n_values", "mean", F.when(F.col("varies") | (F.col("n_values") == 1), F.col("sd")).otherwise(0.0).alias("sd"),
+        "lo", "hi", cp.alias("cp"), cpk.alias("cpk"), "n_outside",
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from yieldspark.functions import names as nm
 from yieldspark.functions.times import day_start, next_day_start
+from yieldspark.operators import coverage, devices, utilisation
 from yieldspark.operators import drilldown as dd
 from yieldspark.operators import kpi
 from yieldspark.operators import limits as lim
@@ -90,6 +91,45 @@ def reference_unit_drift(spark: SparkSession, tables_dir: str, serial: str = "50
     return stats.reference_unit_drift(Site(spark, tables_dir).measurements, serial)
 
 
+def device_release_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every device with its latest verdict in board, RF and final test; released if it passed all three."""
+    return devices.release_list(kpi.unit_status(Site(spark, tables_dir).judged))
+
+
+def retest_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often a failed test passes at the device's next test, per test and station: a sign of false failures."""
+    return devices.retest_recovery(Site(spark, tables_dir).judged)
+
+
+def process_capability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Process capability of every test at every station, to find stations that barely hold the specified limits."""
+    site = Site(spark, tables_dir)
+    return stats.process_capability(site.measurements, site.spec_for(site.measurements))
+
+
+def limit_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tests that pass because nothing limits them, and specified tests that nobody measures."""
+    site = Site(spark, tables_dir)
+    return coverage.limit_audit(site.measurements, site.spec_entries, site.tester_table)
+
+
+def skipped_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units that passed although a specified test was never run on them, per test and station."""
+    site = Site(spark, tables_dir)
+    return coverage.skipped_tests(site.judged, site.spec_for(site.measurements), site.spec_entries)
+
+
+def tests_failing_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of tests that fail in the same unit more often than chance would have it."""
+    return coverage.tests_failing_together(Site(spark, tables_dir).judged)
+
+
+def tester_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each board tester was busy on each day."""
+    site = Site(spark, tables_dir)
+    return utilisation.tester_utilisation(site.table("test_runs"), site.table("testers"))
+
+
 def follow_station_failures(spark: SparkSession, tables_dir: str, results: DataFrame, state_dir: str) -> DataFrame:
     """Failure counts per station and hour of a stream of final-test results, judged with the site's limits."""
     site = Site(spark, tables_dir)
@@ -454,6 +494,11 @@ def list_units(spark: SparkSession, tables_dir: str, bucket: str = "nok") -> Dat
     return dd.list_units(kpi.kpi_units(Site(spark, tables_dir).judged), bucket)
 
 
+def list_units_all_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All passing, failing and total units in full, so that their counts can be checked against the yield figures."""
+    return dd.list_all_units(kpi.kpi_units(Site(spark, tables_dir).judged))
+
+
 def list_failures(spark: SparkSession, tables_dir: str, test_name: str = "vbat_voltage") -> DataFrame:
     """The first 500 failing rows of one test with error text and the full count."""
     return dd.list_failures(Site(spark, tables_dir).judged, test_name)
