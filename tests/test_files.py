@@ -167,3 +167,11 @@ def test_file_contents_are_not_shuffled(landing):
     for rows in (fl.ingest_csv(landing)[0], fl.ingest_logs(fl.detail_logs(landing))):
         plan = rows._jdf.queryExecution().optimizedPlan().toString()
         assert "Join" not in plan and "Aggregate" not in plan and "Window" not in plan
+
+
+def test_csv_rows_are_sent_on_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(fl, "CSV_ROWS_SENT", 3)
+    files = [(f"file:/landing/20260203/ST-01/1/{n}_1.csv", "TestName,Value,SerialNumber\n" + "".join(f"t,{k},S{n}\n" for k in range(n))) for n in (0, 1, 2, 7)]
+    rows, skipped = fl.ingest_csv(_listing(spark, [(p, t.encode()) for p, t in files] + [("file:/landing/1/5_5.csv", b"")]))
+    assert sorted((r.sn, r.line, r.value) for r in rows.collect()) == [(f"S{n}", k + 1, float(k)) for n in (1, 2, 7) for k in range(n)]
+    assert [tuple(r) for r in skipped.collect()] == [("file:/landing/1/5_5.csv", "no TestName or Value header")]
