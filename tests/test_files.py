@@ -2,6 +2,7 @@
 
 import io
 import tarfile
+import time
 import zipfile
 
 import pyarrow as pa
@@ -169,6 +170,16 @@ def test_file_contents_are_not_shuffled(landing):
         assert "Join" not in plan and "Aggregate" not in plan and "Window" not in plan
 
 
+def test_long_unbroken_log_line_takes_time_by_its_length(spark):
+    # A made-up memory dump: were every place in it tried as the start of a name, this would take minutes.
+    text = "x" * 500_000 + "\nlux 120 SN0004\n" + "a" * 500_000 + " 12 SN0005\n"
+    logs = spark.createDataFrame([("file:/landing/20260203/ST-02/100000000000002_20260203070000/detail.log", text)], "path string, text string")
+    began = time.monotonic()
+    rows = fl.ingest_text_log(logs).select("line", "sn", "value").collect()
+    assert sorted(map(tuple, rows)) == [(2, "SN0004", 120.0), (3, "SN0005", 12.0)]
+    assert time.monotonic() - began < 30
+
+
 def test_csv_rows_are_sent_on_in_parts(spark, monkeypatch):
     monkeypatch.setattr(fl, "CSV_ROWS_SENT", 3)
     files = [(f"file:/landing/20260203/ST-01/1/{n}_1.csv", "TestName,Value,SerialNumber\n" + "".join(f"t,{k},S{n}\n" for k in range(n))) for n in (0, 1, 2, 7)]
