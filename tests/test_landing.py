@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from yieldspark.streaming import landing
 from yieldspark.streaming.landing import LandingStore
 
 LISTING = "path string, modification_time timestamp_ntz, length bigint, content binary"
@@ -47,3 +48,16 @@ def test_failed_pass_records_nothing(spark, tmp_path):
             store.sync(listing(spark, {"a": "1", "b": "2"}), broken)
         assert len(store.loads()) == 1 and loaded(store) == [("a", "1")]
     assert picked(store.sync(listing(spark, {"a": "1", "b": "2"}), words)) == {("b", "new", 1)}
+
+
+def test_a_large_pass_picks_its_files_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "BROADCAST_MAX_ROWS", 1)
+    plans = []
+
+    def load(files):
+        plans.append(files._jdf.queryExecution().optimizedPlan().toString())
+        return words(files)
+
+    store = LandingStore(spark, str(tmp_path / "store"))
+    assert picked(store.sync(listing(spark, {"a": "1", "b": "2 3"}), load)) == {("a", "new", 1), ("b", "new", 2)}
+    assert "Join" not in plans[0]

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldspark.operators.sizing import broadcast_if_small
+from yieldspark.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small
 from yieldspark.session import read_stored
 from yieldspark.sources.files import listed_file
 from yieldspark.streaming.incremental import new_files
@@ -76,5 +76,9 @@ class LandingStore:
         if picked.isEmpty():
             return picked.withColumn("n_rows", F.lit(0).cast("bigint"))
         paths = broadcast_if_small(picked.select("path"))
-        done = self._commit(picked, load(listing.join(paths, "path", "left_semi")))
+        files = listing.join(paths, "path", "left_semi")
+        if picked.count() > BROADCAST_MAX_ROWS:
+            # Such a join shuffles the files' contents, and each parser would do so again.
+            files = files.checkpoint()
+        done = self._commit(picked, load(files))
         return self._files().where(F.col("load") == done).drop("load")
