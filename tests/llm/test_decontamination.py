@@ -46,3 +46,12 @@ def test_letters_whose_bytes_look_like_spaces(spark):
     for r in find_passages(docs, spark.createDataFrame(items, "item_id long, text string")).collect():
         _, want = hits(r["text"], items, 10)
         assert want and {(p["item"], p["first"], p["last"]) for p in r["passages"]} == want
+
+
+def test_tasks_are_sent_each_text_once(spark, monkeypatch):
+    sent, plain = [], decontamination.map_batches
+    monkeypatch.setattr(decontamination, "map_batches", lambda df, *rest: sent.append(df.columns) or plain(df, *rest))
+    docs = spark.createDataFrame([(1, "one two three"), (2, None)], "doc_id long, Text string")
+    found = find_passages(docs, spark.createDataFrame([(1, "two")], "item_id long, text string"), text="text")
+    assert [(r["doc_id"], r["n_words"], len(r["passages"])) for r in found.orderBy("doc_id").collect()] == [(1, 3, 1), (2, 0, 0)]
+    assert sent == [["row", "n_words", "passages"]]

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import ahocorasick
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,16 +83,20 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10, text:
     spark = docs.sparkSession
     items = ((str(r["item_id"]) if r["item_id"] is not None else "null", bytes(r["text"])) for r in benchmark.where("text is not null").select("item_id", F.col("text").cast("binary")).toLocalIterator())
     others = [c for c in docs.columns if c.lower() not in ("n_words", "passages")]
-    rows = docs.select(F.struct(*others).alias("row"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("body"), F.lit(0).cast("long").alias("n_words"), F.array().cast(SPANS).alias("passages"))
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, body binary, n_words long, passages {SPANS}"
+    rows = docs.select(F.struct(*others).alias("row"), F.lit(0).cast("long").alias("n_words"), F.array().cast(SPANS).alias("passages"))
+    schema = f"row {rows.schema['row'].dataType.simpleString()}, n_words long, passages {SPANS}"
+    # The text is read from its row: beside it, tasks would hold and return every text twice.
+    place = [c.lower() for c in others].index(text.lower())
     for block in _blocks(items):
         shared = spark.sparkContext.broadcast((uuid.uuid4().hex, window_patterns(block, width)))
 
         def search(batch: pa.RecordBatch, shared=shared) -> dict[str, object]:
             machine = _automaton(*shared.value) if shared.value[1] else None
             counts, found = [], []
-            for body, before in zip(batch.column("body"), batch.column("passages"), strict=True):
-                plain = normalise(body.as_py())
+            bodies = pc.struct_field(batch.column("row"), [place]).cast(pa.binary())
+            for body, before in zip(bodies, batch.column("passages"), strict=True):
+                body = body.as_py() or b""
+                plain = normalise(body)
                 spans, places = [], None
                 word, at = 0, 1
                 for end, (length, n, names) in machine.iter(plain) if machine else ():
@@ -99,12 +104,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10, text:
                     # Ends rise, but a short window can start before a long one: count from the last place or back.
                     word += plain.count(" ", at, start) if start >= at else -plain.count(" ", start, at)
                     at = start
-                    places = places or word_places(body.as_py().decode("utf-8", "replace"))
+                    places = places or word_places(body.decode("utf-8", "replace"))
                     span = {"first": word, "last": word + n - 1, "start": places[word][0], "end": places[word + n - 1][1]}
                     spans += [{"item": x, **span} for x in names]
                 counts.append(plain.count(" ") - 1 if len(plain) > 2 else 0)
                 found.append((before.as_py() or []) + spans)
-            return {"row": batch.column("row"), "body": batch.column("body"), "n_words": pa.array(counts, pa.int64()), "passages": pa.array(found, _SPANS_ARROW)}
+            return {"row": batch.column("row"), "n_words": pa.array(counts, pa.int64()), "passages": pa.array(found, _SPANS_ARROW)}
 
         rows = map_batches(rows, schema, search)
     return rows.select("row.*", "n_words", "passages")
