@@ -114,3 +114,16 @@ def test_statistical_limits(spark):
     two = _values(spark, [1, 2])
     assert (limits.iqr_limits(two).collect()[0].lo, limits.iqr_limits(two).collect()[0].hi) == (0.0, 100.0)
     assert (limits.sigma_limits(two).collect()[0].lo, limits.sigma_limits(two).collect()[0].hi) == (0.0, 100.0)
+
+
+def test_limits_of_all_rows_take_one_reading_of_them(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def name(k):
+        read.add(1)
+        return f"test {k % 3}"
+
+    rows = conform(spark.range(0, 60, 1, 2).select(F.udf(name)("id").alias("test_name"), F.col("id").cast("double").alias("value")))
+    judged = evaluate_status(rows, limits.load_spec_catalog(spark.createDataFrame(SPEC, SPEC_SCHEMA)), None)
+    assert read.value == 60
+    assert {r.status for r in judged.collect()} == {"OK"}
