@@ -50,3 +50,16 @@ def test_first_source_with_a_value_wins(spark):
         "u3": ("firmware", "S1", "sidecar"),
         "u4": ("firmware", "3.5", "log name"),
     }
+
+
+def test_rows_of_a_folder_are_aggregated_before_its_logs_are_joined(spark, capsys):
+    # Made-up folders and values.
+    rows = spark.createDataFrame(
+        [("f", "Voltage", "5"), ("f", "Current", "2"), ("g", "chip", "M1")], "folder string, test_name string, value_raw string"
+    ).selectExpr("*", "CAST(null AS double) AS value", "CAST(null AS timestamp_ntz) AS ts")
+    sidecars = spark.createDataFrame([("f", "chip", " C9 "), ("h", "chip", "C7")], "folder string, field string, value string")
+    got = extract_metadata(rows, ["folder"], [MetadataRule("chip", log_file="chip.log", regex="(.*)")], sidecars)
+    assert sorted(map(tuple, got.collect())) == [("f", "chip", "C9", "sidecar"), ("g", "chip", "M1", "log name")]
+    got.explain(True)
+    plan = capsys.readouterr().out.partition("== Optimized Logical Plan ==")[2]
+    assert 0 < plan.index("Join ") < plan.index("Aggregate ")

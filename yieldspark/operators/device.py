@@ -60,24 +60,34 @@ def extract_metadata(
     has_logs = sidecars is not None and "folder" in rows.columns
     if has_logs:
         logs = sidecars.groupBy(F.col("folder").alias("_folder")).agg(F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("_logs"))
-        rows = rows.join(logs, F.col("folder") == F.col("_folder"), "left")
-    found, fields = [], []
+        with_logs = lambda df: df.join(logs, F.col("folder") == F.col("_folder"), "left")
+        # Groups within a folder get its logs once they are aggregated, so their rows are not shuffled for it.
+        late = "folder" in group
+        rows = rows if late else with_logs(rows)
+    found, from_logs, fields = [], [], []
     for i, rule in enumerate(rules):
         sources = {
             "version": _first(F.col("versions")[rule.version_column]) if rule.version_column and "versions" in rows.columns else None,
             "column": _first(F.col(rule.column)) if rule.column in rows.columns else None,
             "measurement": _named(rule.key, rule.aliases) if rule.key else None,
-            "sidecar": F.min(_text(F.col("_logs")[rule.field])) if rule.log_file and has_logs else None,
+            "sidecar": _text(F.col("_logs")[rule.field]) if rule.log_file and has_logs else None,
             "log name": _named(rule.log_file.rsplit(".", 1)[0], []) if rule.log_file else None,
         }
         sources = {origin: value for origin, value in sources.items() if value is not None}
         if not sources:
             continue
-        found += [value.alias(f"{i}:{origin}") for origin, value in sources.items()]
+        for origin, value in sources.items():
+            if origin == "sidecar" and late:
+                from_logs.append(value.alias(f"{i}:{origin}"))
+            else:
+                found.append((F.min(value) if origin == "sidecar" else value).alias(f"{i}:{origin}"))
         first = [F.when(F.col(f"`{i}:{o}`").isNotNull(), F.struct(F.col(f"`{i}:{o}`").alias("value"), F.lit(o).alias("origin"))) for o in sources]
         best = F.coalesce(*first)
         fields.append(F.struct(F.lit(rule.field).alias("field"), best["value"].alias("value"), best["origin"].alias("origin")))
-    return rows.groupBy(*group).agg(*found).select(*group, F.inline(F.array(*fields))).where(F.col("value").isNotNull())
+    groups = rows.groupBy(*group).agg(*found)
+    if from_logs:
+        groups = with_logs(groups).select("*", *from_logs)
+    return groups.select(*group, F.inline(F.array(*fields))).where(F.col("value").isNotNull())
 
 
 def metadata_map(meta: DataFrame, group: list[str]) -> DataFrame:
