@@ -20,6 +20,15 @@ def stored_rows(spark, store):
     return sorted((r["run_id"], r["test_name"]) for r in runs.read_runs(spark, store).collect())
 
 
+def test_each_task_stores_its_own_rows_of_a_run(spark, tmp_path):
+    store = str(tmp_path / "runs")
+    rows = measurements(spark, [("r1", str(i)) for i in range(40)]).repartition(4)
+    runs.save_runs(rows.withColumn("file", F.spark_partition_id().cast("string")), store, ["r1"])
+    stored = spark.read.parquet(store).where("not placeholder")
+    files = stored.groupBy("_metadata.file_path").agg(F.count_distinct("file").alias("tasks")).collect()
+    assert [f["tasks"] for f in files] == [1] * 4
+
+
 def test_run_written_again_replaces_only_itself_even_without_rows(spark, tmp_path):
     store = str(tmp_path / "runs")
     runs.save_runs(measurements(spark, [("r1", "a"), ("r1", "b"), ("r2", "c")]), store, ["r1", "r2"])

@@ -43,15 +43,13 @@ def summary_store(spark: SparkSession) -> str:
 def save_runs(measurements: DataFrame, store: str, run_ids: list[str]) -> None:
     """Write the rows of the given runs (column ``run_id``) into their partitions, replacing only those runs.
 
-    A run without rows is stored as empty.
+    A run without rows is stored as empty. Each task writes the rows it has, so no row is shuffled to be stored.
     """
     spark = measurements.sparkSession
     rows = measurements.where(F.col("run_id").isin(run_ids)).select(*MEASUREMENT_COLUMNS, F.lit(False).alias("placeholder"), "run_id")
-    placeholders = spark.createDataFrame([(r, True) for r in run_ids], "run_id string, placeholder boolean")
+    placeholders = spark.createDataFrame([(r, True) for r in run_ids], "run_id string, placeholder boolean").coalesce(1)
     (
         rows.unionByName(placeholders, allowMissingColumns=True)
-        # Few files per run, but a large run is split over many tasks.
-        .hint("rebalance", "run_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")
