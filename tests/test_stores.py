@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from yieldspark.plans import overrides, runs
 from yieldspark.schema import MEASUREMENT_SCHEMA
-from yieldspark.session import read_stored
+from yieldspark.session import configure, read_stored
 from yieldspark.streaming import incremental
 
 
@@ -29,6 +29,13 @@ def test_each_task_stores_its_own_rows_of_a_run(spark, tmp_path):
     assert [f["tasks"] for f in files] == [1] * 4
 
 
+def test_tasks_read_little_of_a_large_table(spark, tmp_path):
+    configure(spark)
+    spark.range(12_000_000).select(F.rand(1).alias("x")).coalesce(1).write.parquet(str(tmp_path / "numbers"))
+    size = sum(f.stat().st_size for f in (tmp_path / "numbers").glob("*.parquet"))
+    assert spark.read.parquet(str(tmp_path / "numbers")).rdd.getNumPartitions() >= size / 2**23
+
+
 def test_run_written_again_replaces_only_itself_even_without_rows(spark, tmp_path):
     store = str(tmp_path / "runs")
     runs.save_runs(measurements(spark, [("r1", "a"), ("r1", "b"), ("r2", "c")]), store, ["r1", "r2"])
