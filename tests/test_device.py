@@ -63,3 +63,16 @@ def test_rows_of_a_folder_are_aggregated_before_its_logs_are_joined(spark, capsy
     got.explain(True)
     plan = capsys.readouterr().out.partition("== Optimized Logical Plan ==")[2]
     assert 0 < plan.index("Join ") < plan.index("Aggregate ")
+
+
+def test_rows_without_a_folder_are_not_joined_with_logs(spark, capsys):
+    # Made-up units and values; one unit has two folders with logs.
+    rows = spark.createDataFrame(
+        [("u", None, "Voltage"), ("u", "f", "Voltage"), ("u", "g", "Voltage"), ("v", None, "Voltage")], "unit string, folder string, test_name string"
+    ).selectExpr("*", "'5' AS value_raw", "CAST(null AS double) AS value", "CAST(null AS timestamp_ntz) AS ts")
+    sidecars = spark.createDataFrame([("f", "chip", "C9"), ("g", "chip", "C7")], "folder string, field string, value string")
+    got = extract_metadata(rows, ["unit"], [MetadataRule("chip", log_file="chip.log", regex="(.*)")], sidecars)
+    assert sorted(map(tuple, got.collect())) == [("u", "chip", "C7", "sidecar")]
+    got.explain(True)
+    plan = capsys.readouterr().out.partition("== Optimized Logical Plan ==")[2]
+    assert 0 < plan.index("Join ") < plan.index("Aggregate ")

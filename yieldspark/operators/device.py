@@ -58,12 +58,6 @@ def extract_metadata(
         rows = rows.where(F.col(c).isNotNull())
     rows = rows.withColumn("_alnum", key_alnum("test_name"))
     has_logs = sidecars is not None and "folder" in rows.columns
-    if has_logs:
-        logs = sidecars.groupBy(F.col("folder").alias("_folder")).agg(F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("_logs"))
-        with_logs = lambda df: df.join(logs, F.col("folder") == F.col("_folder"), "left")
-        # Groups within a folder get its logs once they are aggregated, so their rows are not shuffled for it.
-        late = "folder" in group
-        rows = rows if late else with_logs(rows)
     found, from_logs, fields = [], [], []
     for i, rule in enumerate(rules):
         sources = {
@@ -77,16 +71,19 @@ def extract_metadata(
         if not sources:
             continue
         for origin, value in sources.items():
-            if origin == "sidecar" and late:
-                from_logs.append(value.alias(f"{i}:{origin}"))
-            else:
-                found.append((F.min(value) if origin == "sidecar" else value).alias(f"{i}:{origin}"))
+            (from_logs if origin == "sidecar" else found).append((f"{i}:{origin}", value))
         first = [F.when(F.col(f"`{i}:{o}`").isNotNull(), F.struct(F.col(f"`{i}:{o}`").alias("value"), F.lit(o).alias("origin"))) for o in sources]
         best = F.coalesce(*first)
         fields.append(F.struct(F.lit(rule.field).alias("field"), best["value"].alias("value"), best["origin"].alias("origin")))
-    groups = rows.groupBy(*group).agg(*found)
+    groups = rows.groupBy(*group).agg(*[value.alias(name) for name, value in found])
     if from_logs:
-        groups = with_logs(groups).select("*", *from_logs)
+        logs = sidecars.groupBy(F.col("folder").alias("_folder")).agg(F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("_logs"))
+        # Logs are joined with folders and not with rows: rows without a folder would all meet in one task.
+        if "folder" in group:
+            groups = groups.join(logs, F.col("folder") == F.col("_folder"), "left").select("*", *[value.alias(name) for name, value in from_logs])
+        else:
+            folders = rows.where(F.col("folder").isNotNull()).select(*group, "folder").distinct().join(logs, F.col("folder") == F.col("_folder"))
+            groups = groups.join(folders.groupBy(*group).agg(*[F.min(value).alias(name) for name, value in from_logs]), group, "left")
     return groups.select(*group, F.inline(F.array(*fields))).where(F.col("value").isNotNull())
 
 
