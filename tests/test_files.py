@@ -186,3 +186,10 @@ def test_csv_rows_are_sent_on_in_parts(spark, monkeypatch):
     rows, skipped = fl.ingest_csv(_listing(spark, [(p, t.encode()) for p, t in files] + [("file:/landing/1/5_5.csv", b"")]))
     assert sorted((r.sn, r.line, r.value) for r in rows.collect()) == [(f"S{n}", k + 1, float(k)) for n in (1, 2, 7) for k in range(n)]
     assert [tuple(r) for r in skipped.collect()] == [("file:/landing/1/5_5.csv", "no TestName or Value header")]
+
+
+def test_long_files_reach_python_a_few_at_a_time(spark):
+    # Made-up files of half a megabyte each.
+    files = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 500_000).alias("text"))
+    sizes = files.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.nbytes]}) for b in batches), "n long").collect()
+    assert sum(r["n"] for r in sizes) >= 20_000_000 and max(r["n"] for r in sizes) <= 2_000_000
